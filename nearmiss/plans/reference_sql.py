@@ -1,0 +1,183 @@
+"""Plain-SQL statements of what several jobs return, for checking them.
+
+Each constant is a DuckDB query over the raw feeds registered as views under
+their table names (``yellow_trips``, ``green_trips``, ``collisions``,
+``feed_layouts``).  They spell out the result by brute force (every same-day
+pair is scored), which is fine for small test folders and is exactly what the
+Spark jobs must agree with.  Trip ids follow the same layout as
+:func:`nearmiss.sources.feeds.with_row_ids` for single-file feeds: feed number
+in the top bits, row position in the file below.
+"""
+
+from __future__ import annotations
+
+TRIPS = """
+trips AS (
+  SELECT (0::BIGINT << 58) + (row_number() OVER () - 1) AS trip_id,
+         tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+         pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, trip_distance
+  FROM yellow_trips
+  UNION ALL
+  SELECT (1::BIGINT << 58) + (row_number() OVER () - 1) AS trip_id,
+         lpep_pickup_datetime, lpep_dropoff_datetime,
+         pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, trip_distance
+  FROM green_trips
+)"""
+
+ACCIDENTS = """
+accidents AS (
+  SELECT unique_key AS accident_id, date, time, latitude, longitude,
+         CASE WHEN number_of_persons_injured = round(number_of_persons_injured)
+              THEN CAST(number_of_persons_injured AS INTEGER) END AS number_of_persons_injured,
+         CASE WHEN number_of_persons_killed = round(number_of_persons_killed)
+              THEN CAST(number_of_persons_killed AS INTEGER) END AS number_of_persons_killed,
+         CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(date, '%m/%d/%Y') END AS accident_timestamp
+  FROM (SELECT *, row_number() OVER (PARTITION BY unique_key) AS copy_no FROM collisions)
+  WHERE copy_no = 1
+),
+located AS (
+  SELECT accident_id, accident_timestamp, latitude, longitude,
+         number_of_persons_injured, number_of_persons_killed
+  FROM accidents
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND accident_timestamp IS NOT NULL
+)"""
+
+
+def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    h = (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    )
+    return f"2 * 3959.0 * asin(sqrt(least(1.0, {h})))"
+
+
+def _slots(prefix: str, k: int = 5, ties: bool = False) -> str:
+    cond = "rnk = {i} AND rn = rnk" if ties else "rn = {i}"
+    cols = [f"max(CASE WHEN {cond.format(i=i)} THEN d END) AS {prefix}_{i}" for i in range(1, k + 1)]
+    for m in ("number_of_persons_killed", "number_of_persons_injured"):
+        cols += [f"max(CASE WHEN {cond.format(i=i)} THEN {m} END) AS {m}_{i}" for i in range(1, k + 1)]
+    return ",\n         ".join(cols)
+
+
+def _slot_names(prefix: str, k: int = 5) -> str:
+    names = [f"{prefix}_{i}" for i in range(1, k + 1)]
+    for m in ("number_of_persons_killed", "number_of_persons_injured"):
+        names += [f"{m}_{i}" for i in range(1, k + 1)]
+    return ", ".join(f"n.{c}" for c in names)
+
+
+TRIP_COLUMNS_SQL = (
+    "t.trip_id, t.pickup_datetime, t.dropoff_datetime, t.pickup_longitude, t.pickup_latitude, "
+    "t.dropoff_longitude, t.dropoff_latitude, t.trip_distance"
+)
+
+
+def nearest_features_sql(end: str = "pickup", ties: bool = False) -> str:
+    """Brute-force k = 5 nearest same-day accidents per trip, pivoted."""
+    prefix = f"{end}_to_accident"
+    d = _haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
+    return f"""
+WITH {TRIPS}, {ACCIDENTS},
+pairs AS (
+  SELECT t.trip_id, a.accident_id, a.number_of_persons_killed, a.number_of_persons_injured, {d} AS d
+  FROM trips t JOIN located a
+    ON CAST(t.{end}_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)
+  WHERE t.{end}_latitude IS NOT NULL AND t.{end}_longitude IS NOT NULL
+    AND NOT isnan(t.{end}_latitude) AND NOT isnan(t.{end}_longitude)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY round(d, 6), accident_id) AS rn,
+            rank() OVER (PARTITION BY trip_id ORDER BY round(d, 6)) AS rnk
+  FROM pairs
+),
+wide AS (
+  SELECT trip_id,
+         {_slots(prefix, ties=ties)}
+  FROM ranked WHERE rn <= 5 GROUP BY trip_id
+)
+SELECT {TRIP_COLUMNS_SQL}, {_slot_names(prefix)}
+FROM trips t LEFT JOIN wide n ON t.trip_id = n.trip_id
+"""
+
+
+NEAREST_ACCIDENT_FEATURES = nearest_features_sql()
+NEAREST_ACCIDENT_FEATURES_RANK_TIES = nearest_features_sql(ties=True)
+NEAREST_ACCIDENTS_DROPOFF = nearest_features_sql(end="dropoff")
+
+LOAD_TRIP_FEEDS = f"WITH {TRIPS} SELECT * FROM trips"
+
+LOAD_COLLISIONS = f"""WITH {ACCIDENTS}
+SELECT accident_id, date, time, latitude, longitude, number_of_persons_injured,
+       number_of_persons_killed, accident_timestamp
+FROM accidents"""
+
+LOCATED_ACCIDENTS = f"WITH {ACCIDENTS} SELECT * FROM located"
+
+DAILY_TRIP_VOLUME = f"""WITH {TRIPS}
+SELECT CAST(CAST(pickup_datetime AS DATE) AS TIMESTAMP) AS window_start, count(DISTINCT trip_id) AS count_distinct
+FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
+
+DAILY_ACCIDENT_VOLUME = f"""WITH {ACCIDENTS}
+SELECT CAST(CAST(accident_timestamp AS DATE) AS TIMESTAMP) AS window_start, count(DISTINCT accident_id) AS count_distinct
+FROM accidents WHERE accident_timestamp IS NOT NULL GROUP BY 1"""
+
+CALENDAR_FEATURES = f"""WITH {TRIPS}
+SELECT t.*,
+  CAST(isodow(pickup_datetime) AS INTEGER) AS pickup_datetime_day_of_week,
+  CAST(hour(pickup_datetime) AS INTEGER) AS pickup_datetime_hour_of_day,
+  CAST(month(pickup_datetime) AS INTEGER) AS pickup_datetime_month_of_year,
+  CAST(isodow(dropoff_datetime) AS INTEGER) AS dropoff_datetime_day_of_week,
+  CAST(hour(dropoff_datetime) AS INTEGER) AS dropoff_datetime_hour_of_day,
+  CAST(month(dropoff_datetime) AS INTEGER) AS dropoff_datetime_month_of_year
+FROM trips t"""
+
+TRIP_DURATION = f"""WITH {TRIPS}
+SELECT t.*, CAST(floor(epoch(dropoff_datetime)) AS BIGINT) - CAST(floor(epoch(pickup_datetime)) AS BIGINT) AS label
+FROM trips t"""
+
+HAVERSINE_MILES = f"""WITH {TRIPS}
+SELECT t.*, CASE WHEN NOT (isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude))
+  THEN {_haversine('pickup_latitude', 'pickup_longitude', 'dropoff_latitude', 'dropoff_longitude')} END AS great_circle_miles
+FROM trips t"""
+
+ROW_COUNT = """
+SELECT 'yellow_trips' AS table_name, count(*) AS rows FROM yellow_trips
+UNION ALL SELECT 'green_trips', count(*) FROM green_trips
+UNION ALL SELECT 'collisions', count(*) FROM collisions"""
+
+DAILY_PAIR_FANOUT = f"""WITH {TRIPS}, {ACCIDENTS},
+t AS (SELECT CAST(pickup_datetime AS DATE) AS day, count(*) AS trips FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1),
+a AS (SELECT CAST(accident_timestamp AS DATE) AS day, count(*) AS located_accidents FROM located GROUP BY 1)
+SELECT coalesce(t.day, a.day) AS day, coalesce(trips, 0) AS trips, coalesce(located_accidents, 0) AS located_accidents,
+       coalesce(trips, 0) * coalesce(located_accidents, 0) AS pairs
+FROM t FULL OUTER JOIN a ON t.day = a.day"""
+
+TRIP_NEIGHBOUR_COUNTS = f"""WITH f AS ({NEAREST_ACCIDENT_FEATURES}),
+c AS (SELECT (CASE WHEN pickup_to_accident_1 IS NULL THEN 0 ELSE 1 END + CASE WHEN pickup_to_accident_2 IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN pickup_to_accident_3 IS NULL THEN 0 ELSE 1 END + CASE WHEN pickup_to_accident_4 IS NULL THEN 0 ELSE 1 END
+  + CASE WHEN pickup_to_accident_5 IS NULL THEN 0 ELSE 1 END) AS neighbours FROM f)
+SELECT CAST(g.n AS INTEGER) AS neighbours, count(c.neighbours) AS trips
+FROM range(0, 6) g(n) LEFT JOIN c ON c.neighbours = g.n GROUP BY g.n"""
+
+PARSE_ACCIDENT_DATE = """
+SELECT DISTINCT date AS date_text,
+  CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date, '%m/%d/%Y') END AS accident_timestamp
+FROM collisions WHERE date IS NOT NULL"""
+
+BAD_COLLISION_DATES = f"""WITH {ACCIDENTS}
+SELECT accident_id, date, CASE WHEN date IS NULL THEN 'missing' ELSE 'unparseable' END AS reason
+FROM accidents WHERE accident_timestamp IS NULL"""
+
+UNION_FEEDS = """
+SELECT VendorID AS vendorid, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+  passenger_count, trip_distance, pickup_longitude, pickup_latitude, RatecodeID AS ratecodeid, store_and_fwd_flag,
+  dropoff_longitude, dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+  improvement_surcharge, total_amount, source_file
+FROM yellow_trips
+UNION ALL
+SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, passenger_count, trip_distance, pickup_longitude,
+  pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount,
+  extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, source_file
+FROM green_trips"""
