@@ -64,6 +64,7 @@ def _pair_join(
     day_col: str = "pickup_datetime",
     broadcast_rows: int = 2_000_000,
     salt: int = 16,
+    trips_per_task: int = 50_000,
 ) -> DataFrame:
     """Trips joined to the located accidents of the same calendar day.
 
@@ -73,8 +74,8 @@ def _pair_join(
     t = trips.withColumn("_day", F.to_date(F.col(day_col)))
     a = located.withColumn("_aday", F.to_date("accident_timestamp"))
     n = a.count()
-    spark = trips.sparkSession
-    n_parts = task_count(spark, n * 64, 1)
+    # Each trip fans out to a day's accidents, so size tasks by trips.
+    n_parts = task_count(trips.sparkSession, trips.count(), trips_per_task)
     if n <= broadcast_rows:
         t = t.repartition(n_parts, "trip_id").withColumn("_salt", F.lit(0))
         a = F.broadcast(a.withColumn("_asalt", F.lit(0)))

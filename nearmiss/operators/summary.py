@@ -57,7 +57,7 @@ def ingest_file_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     for feed, raw in feeds.items():
         df = normalize_columns(raw)
         month = F.try_to_date(
-            F.concat(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2})", 1), F.lit("-01")), F.lit("yyyy-MM-dd")
+            F.concat(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2})", 1), F.lit("-01")), "yyyy-MM-dd"
         )
         start = month.cast("timestamp_ntz")
         end = F.add_months(month, 1).cast("timestamp_ntz")

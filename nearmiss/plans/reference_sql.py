@@ -181,3 +181,60 @@ SELECT VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, passenger_count, t
   pickup_latitude, RatecodeID, store_and_fwd_flag, dropoff_longitude, dropoff_latitude, payment_type, fare_amount,
   extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, source_file
 FROM green_trips"""
+
+
+def _pairs_sql(end: str = "pickup") -> str:
+    d = _haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
+    return f"""
+WITH {TRIPS}, {ACCIDENTS},
+pairs AS (
+  SELECT t.trip_id, t.pickup_datetime, t.pickup_latitude, t.pickup_longitude, a.accident_id,
+         CASE WHEN NOT (isnan(t.pickup_latitude) OR isnan(t.pickup_longitude)) THEN {d} END AS pickup_to_accident
+  FROM trips t JOIN located a ON CAST(t.pickup_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)
+)"""
+
+
+SAME_DAY_JOIN = f"""
+WITH {TRIPS}, {ACCIDENTS}
+SELECT {TRIP_COLUMNS_SQL}, a.accident_id, a.accident_timestamp, a.latitude, a.longitude,
+       a.number_of_persons_injured, a.number_of_persons_killed
+FROM trips t LEFT JOIN located a ON CAST(t.pickup_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)"""
+
+PAIR_DISTANCE = _pairs_sql() + "\nSELECT * FROM pairs"
+
+DISTANCE_RANK = _pairs_sql() + """
+SELECT *, CAST(row_number() OVER (PARTITION BY trip_id ORDER BY round(pickup_to_accident, 6), accident_id) AS INTEGER) AS rank
+FROM pairs WHERE pickup_to_accident IS NOT NULL"""
+
+NEAREST_TOPK = f"SELECT * FROM ({DISTANCE_RANK}) WHERE rank <= 5"
+
+NEAREST_TOPK_TIES = _pairs_sql() + """
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY trip_id ORDER BY round(pickup_to_accident, 6)) AS INTEGER) AS rank
+  FROM pairs WHERE pickup_to_accident IS NOT NULL
+) WHERE rank <= 5"""
+
+RANK_PIVOT = f"""
+SELECT trip_id, {", ".join(
+    [f"pickup_to_accident_{i}" for i in range(1, 6)]
+    + [f"number_of_persons_killed_{i}" for i in range(1, 6)]
+    + [f"number_of_persons_injured_{i}" for i in range(1, 6)]
+)}
+FROM ({NEAREST_ACCIDENT_FEATURES_RANK_TIES}) WHERE pickup_to_accident_1 IS NOT NULL"""
+
+ACCIDENTS_WITHIN_RADIUS = f"""
+WITH {TRIPS}, {ACCIDENTS},
+near AS (
+  SELECT t.trip_id, count(*) AS n, sum(a.number_of_persons_injured) AS inj, sum(a.number_of_persons_killed) AS kil
+  FROM trips t JOIN located a ON CAST(t.pickup_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)
+  WHERE round({_haversine("t.pickup_latitude", "t.pickup_longitude", "a.latitude", "a.longitude")}, 6) <= 2.0
+  GROUP BY t.trip_id
+)
+SELECT {TRIP_COLUMNS_SQL},
+  CASE WHEN t.pickup_latitude IS NOT NULL AND t.pickup_longitude IS NOT NULL AND NOT isnan(t.pickup_latitude)
+       AND NOT isnan(t.pickup_longitude) THEN coalesce(n.n, 0) END AS accidents_within_r,
+  CASE WHEN t.pickup_latitude IS NOT NULL AND t.pickup_longitude IS NOT NULL AND NOT isnan(t.pickup_latitude)
+       AND NOT isnan(t.pickup_longitude) THEN coalesce(n.inj, 0) END AS injured_within_r,
+  CASE WHEN t.pickup_latitude IS NOT NULL AND t.pickup_longitude IS NOT NULL AND NOT isnan(t.pickup_latitude)
+       AND NOT isnan(t.pickup_longitude) THEN coalesce(n.kil, 0) END AS killed_within_r
+FROM trips t LEFT JOIN near n ON t.trip_id = n.trip_id"""

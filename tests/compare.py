@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
             out[c] = s.round(digits)
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: tuple(np.round(v, digits)) if isinstance(v, (list, np.ndarray)) else v)
     out = out.astype(object).where(out.notna(), None)
