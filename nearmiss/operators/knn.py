@@ -29,9 +29,10 @@ not depend on the last bits of trigonometric functions.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import EARTH_RADIUS_MILES, haversine_miles, usable_point
@@ -102,6 +103,7 @@ def _day_cells(sites: DataFrame, k: int, opts: SearchOptions) -> DataFrame:
     density = F.col("n_day") / area
     base = F.sqrt(F.lit(opts.target_per_block * k / 9.0) / density)
     stretch = F.lit(1.0) / F.greatest(F.cos(F.radians(F.coalesce(F.col("mlat"), F.lit(0.0)))), F.lit(0.2))
+    # ``stats`` is a single row of global figures attached to every day.
     return per_day.crossJoin(F.broadcast(stats)).select(
         "day",
         "n_day",
@@ -158,36 +160,37 @@ def _nearest_sites(
     q_all = queries.where(F.col("day").isNotNull() & usable_point("qlat", "qlon"))
     if use_time:
         q_all = q_all.where(F.col("qtime").isNotNull())
-    q_all.select(*key).distinct().write.parquet(f"{run}/queries")
+    n_queries = _write_observed(q_all.select(*key).distinct(), f"{run}/queries", F.count(F.lit(1)))[0]
     q_all = spark.read.parquet(f"{run}/queries")
-    n_parts = task_count(spark, q_all.count(), opts.queries_per_task)
+    n_parts = task_count(spark, n_queries, opts.queries_per_task)
 
+    # Pruned sites carry their day's grid size; counts come from the write.
     pruned = prune_sites(sites, k, use_time, payload)
-    pruned.write.parquet(f"{run}/sites")
+    cells = _day_cells(pruned, k, opts)
+    n_sites, smallest_base = _write_observed(
+        pruned.join(F.broadcast(cells), "day"), f"{run}/sites", F.count(F.lit(1)), F.min("base_deg")
+    )
+    if not n_sites:
+        return _empty_result(spark, key, payload, spark.read.parquet(f"{run}/sites"))
     s = spark.read.parquet(f"{run}/sites")
-    n_sites = s.count()
-    if n_sites == 0:
-        return _empty_result(spark, key, payload, s)
-
-    _day_cells(s, k, opts).write.parquet(f"{run}/days")
-    days = spark.read.parquet(f"{run}/days")
+    cell_cols = ["base_deg", "stretch"]
     # One row per calendar day that has sites: small by construction.
+    days = spark.read.parquet(f"{run}/sites").select("day", "n_day", *cell_cols).dropDuplicates(["day"])
     q = q_all.join(F.broadcast(days), "day")
-    s = s.join(F.broadcast(days.select("day", "base_deg", "stretch")), "day")
+    s = s.drop("n_day")
 
     broadcast = n_sites * 9 <= opts.broadcast_rows
     level_outputs = []
-    cell_cols = ["base_deg", "stretch"]
     # Days with fewer than k sites can only be settled by the whole-day level.
     pending = q.where(F.col("n_day") >= k).select(*key, *cell_cols)
     sparse = q.where(F.col("n_day") < k).select(*key, *cell_cols)
-    smallest_base = days.agg(F.min("base_deg")).first()[0]
 
     level = 0
     while smallest_base * opts.factor**level <= opts.max_cell_deg:
         out_path = f"{run}/level={level}"
         cell_lat = F.col("base_deg") * F.lit(opts.factor**level)
-        _search_level(pending, s, k, key, payload, cell_lat, broadcast, opts, n_parts, final=False).write.parquet(out_path)
+        found = _search_level(pending, s, k, key, payload, cell_lat, broadcast, opts, n_parts, final=False)
+        unresolved = _write_observed(found, out_path, F.count(F.when(~F.col("resolved"), 1)))[0]
         level_outputs.append(out_path)
         pending = (
             spark.read.parquet(out_path)
@@ -196,7 +199,7 @@ def _nearest_sites(
             .join(F.broadcast(days.select("day", *cell_cols)), "day")
         )
         level += 1
-        if pending.limit(1).count() == 0:
+        if unresolved == 0:
             break
 
     remaining = pending.unionByName(sparse)
@@ -238,6 +241,14 @@ def nearest_sites(
 _SEARCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1000000"}
 
 
+def _write_observed(df: DataFrame, path: str, *metrics: F.Column) -> list:
+    """Write ``df`` to Parquet and return ``metrics`` gathered during the write."""
+    obs = Observation(f"knn-{uuid.uuid4().hex[:8]}")
+    df.observe(obs, *[m.alias(f"m{i}") for i, m in enumerate(metrics)]).write.parquet(path)
+    values = obs.get
+    return [values.get(f"m{i}") for i in range(len(metrics))]
+
+
 def _numbered(top: str) -> F.Column:
     """Add ``slot`` (position) and ``rank`` (1 + entries strictly nearer) to
     each entry of a sorted top-k array.  Every entry nearer than a kept entry
@@ -313,10 +324,12 @@ def _search_level(
         sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(opts.salt - 1))))
         sx = sx.repartition(n_parts, "day", "cy", "cx", "salt")
 
-    cond = [q["day"] == sx["day"], q["cy"] == sx["cy"], q["cx"] == sx["cx"], q["salt"] == sx["salt"]]
+    q = q.alias("q")
+    sx = sx.alias("s")
+    cond = [F.col(f"q.{c}") == F.col(f"s.{c}") for c in ("day", "cy", "cx", "salt")]
     if use_time:
-        cond.append(sx["stime"] <= q["qtime"])
-    joined = q.join(sx, cond, "left").select(q["*"], *[sx[c] for c in site_cols])
+        cond.append(F.col("s.stime") <= F.col("q.qtime"))
+    joined = q.join(sx, cond, "left").select("q.*", *[F.col(f"s.{c}") for c in site_cols])
 
     dist = haversine_miles(F.col("qlat"), F.col("qlon"), F.col("slat"), F.col("slon"))
     # Group per query point; both join plans already cluster the rows by a
