@@ -53,10 +53,12 @@ class SearchOptions:
     ``max_cell_deg`` the coarsest grid before the whole-day level;
     ``broadcast_rows`` the most site copies that may be broadcast (above it the
     join shuffles on day and cell, with ``salt`` buckets per cell to spread
-    hot cells over several tasks).
+    hot cells over several tasks); ``direct_max_sites`` the most (pruned) sites
+    a day may have for its queries to skip the grid and pair with the whole
+    day at once, where a block could not be much smaller than the day anyway.
     """
 
-    target_per_block: float = 4.0
+    target_per_block: float = 6.0
     factor: float = 8.0
     min_cell_deg: float = 1e-4
     max_base_deg: float = 1.0
@@ -64,6 +66,7 @@ class SearchOptions:
     broadcast_rows: int = 2_000_000
     salt: int = 8
     queries_per_task: int = 100_000
+    direct_max_sites: int = 64
 
 
 def _query_key(use_time: bool) -> list[str]:
@@ -167,8 +170,12 @@ def _nearest_sites(
     # Pruned sites carry their day's grid size; counts come from the write.
     pruned = prune_sites(sites, k, use_time, payload)
     cells = _day_cells(pruned, k, opts)
+    grid_day = F.col("n_day") > F.lit(max(opts.direct_max_sites, k - 1))
     n_sites, smallest_base = _write_observed(
-        pruned.join(F.broadcast(cells), "day"), f"{run}/sites", F.count(F.lit(1)), F.min("base_deg")
+        pruned.join(F.broadcast(cells), "day"),
+        f"{run}/sites",
+        F.count(F.lit(1)),
+        F.min(F.when(grid_day, F.col("base_deg"))),
     )
     if not n_sites:
         return _empty_result(spark, key, payload, spark.read.parquet(f"{run}/sites"))
@@ -181,12 +188,13 @@ def _nearest_sites(
 
     broadcast = n_sites * 9 <= opts.broadcast_rows
     level_outputs = []
-    # Days with fewer than k sites can only be settled by the whole-day level.
-    pending = q.where(F.col("n_day") >= k).select(*key, *cell_cols)
-    sparse = q.where(F.col("n_day") < k).select(*key, *cell_cols)
+    # Days with few sites (fewer than k, or no more than ``direct_max_sites``)
+    # go straight to the whole-day level; only dense days use the grid.
+    pending = q.where(grid_day).select(*key, *cell_cols)
+    sparse = q.where(~grid_day).select(*key, *cell_cols)
 
     level = 0
-    while smallest_base * opts.factor**level <= opts.max_cell_deg:
+    while smallest_base is not None and smallest_base * opts.factor**level <= opts.max_cell_deg:
         out_path = f"{run}/level={level}"
         cell_lat = F.col("base_deg") * F.lit(opts.factor**level)
         found = _search_level(pending, s, k, key, payload, cell_lat, broadcast, opts, n_parts, final=False)
