@@ -55,7 +55,9 @@ class SearchOptions:
     join shuffles on day and cell, with ``salt`` buckets per cell to spread
     hot cells over several tasks); ``direct_max_sites`` the most (pruned) sites
     a day may have for its queries to skip the grid and pair with the whole
-    day at once, where a block could not be much smaller than the day anyway.
+    day at once, where a block could not be much smaller than the day anyway;
+    ``pair_budget`` the most pairs the whole-day level may form for the queries
+    still open after a grid level (below it the remaining levels are skipped).
     """
 
     target_per_block: float = 6.0
@@ -67,6 +69,7 @@ class SearchOptions:
     salt: int = 8
     queries_per_task: int = 100_000
     direct_max_sites: int = 64
+    pair_budget: int = 20_000_000
 
 
 def _query_key(use_time: bool) -> list[str]:
@@ -163,7 +166,10 @@ def _nearest_sites(
     q_all = queries.where(F.col("day").isNotNull() & usable_point("qlat", "qlon"))
     if use_time:
         q_all = q_all.where(F.col("qtime").isNotNull())
-    n_queries = _write_observed(q_all.select(*key).distinct(), f"{run}/queries", F.count(F.lit(1)))[0]
+    # Each distinct query point gets a stored 64-bit ``qid``: windows and
+    # aggregates key on it, never on the (float) coordinates.
+    distinct = q_all.select(*key).distinct().withColumn("qid", F.monotonically_increasing_id())
+    n_queries = _write_observed(distinct, f"{run}/queries", F.count(F.lit(1)))[0]
     q_all = spark.read.parquet(f"{run}/queries")
     n_parts = task_count(spark, n_queries, opts.queries_per_task)
 
@@ -171,11 +177,12 @@ def _nearest_sites(
     pruned = prune_sites(sites, k, use_time, payload)
     cells = _day_cells(pruned, k, opts)
     grid_day = F.col("n_day") > F.lit(max(opts.direct_max_sites, k - 1))
-    n_sites, smallest_base = _write_observed(
+    n_sites, smallest_base, densest_day = _write_observed(
         pruned.join(F.broadcast(cells), "day"),
         f"{run}/sites",
         F.count(F.lit(1)),
         F.min(F.when(grid_day, F.col("base_deg"))),
+        F.max("n_day"),
     )
     if not n_sites:
         return _empty_result(spark, key, payload, spark.read.parquet(f"{run}/sites"))
@@ -190,8 +197,8 @@ def _nearest_sites(
     level_outputs = []
     # Days with few sites (fewer than k, or no more than ``direct_max_sites``)
     # go straight to the whole-day level; only dense days use the grid.
-    pending = q.where(grid_day).select(*key, *cell_cols)
-    sparse = q.where(~grid_day).select(*key, *cell_cols)
+    pending = q.where(grid_day).select("qid", *key, *cell_cols)
+    sparse = q.where(~grid_day).select("qid", *key, *cell_cols)
 
     level = 0
     while smallest_base is not None and smallest_base * opts.factor**level <= opts.max_cell_deg:
@@ -203,11 +210,13 @@ def _nearest_sites(
         pending = (
             spark.read.parquet(out_path)
             .where(~F.col("resolved"))
-            .select(*key)
+            .select("qid", *key)
             .join(F.broadcast(days.select("day", *cell_cols)), "day")
         )
         level += 1
-        if unresolved == 0:
+        # Few open queries: pairing them with their whole day is cheaper
+        # than another grid level.
+        if unresolved * (densest_day or 0) <= opts.pair_budget:
             break
 
     remaining = pending.unionByName(sparse)
@@ -317,17 +326,17 @@ def _search_level(
         )
     site_cols = ["slat", "slon", "site_id", *(["stime"] if use_time else []), *payload]
     sx = sx.select("day", "cy", "cx", *site_cols)
-    q = q.select(*key, "cy", "cx", "r_q")
+    q = q.select("qid", *key, "cy", "cx", "r_q")
 
     if broadcast:
-        # Partition the queries by their key, so the per-query window below
-        # reuses that partitioning and no pair is ever shuffled.
-        q = q.repartition(n_parts, *key).withColumn("salt", F.lit(0))
+        # Partition the queries by their id, so the per-query window and
+        # aggregate below reuse that partitioning and no pair is shuffled.
+        q = q.repartition(n_parts, "qid").withColumn("salt", F.lit(0))
         sx = F.broadcast(sx.withColumn("salt", F.lit(0)))
     else:
         # Shuffle both sides on (day, cell, salt): a hot cell is spread over
         # `salt` tasks by query point, and the window reuses the partitioning.
-        q = q.withColumn("salt", F.pmod(F.xxhash64("qlat", "qlon"), F.lit(opts.salt)))
+        q = q.withColumn("salt", F.pmod(F.xxhash64("qid"), F.lit(opts.salt)))
         q = q.repartition(n_parts, "day", "cy", "cx", "salt")
         sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(opts.salt - 1))))
         sx = sx.repartition(n_parts, "day", "cy", "cx", "salt")
@@ -340,22 +349,28 @@ def _search_level(
     joined = q.join(sx, cond, "left").select("q.*", *[F.col(f"s.{c}") for c in site_cols])
 
     dist = haversine_miles(F.col("qlat"), F.col("qlon"), F.col("slat"), F.col("slon"))
-    # Group per query point; both join plans already cluster the rows by a
-    # subset of these columns, so the aggregate adds no shuffle.  Each group
-    # holds only the sites of one block (pruned to k per exact point), and
-    # sorting that short list replaces a sort of all pairs.
-    group = ["day", "cy", "cx", "salt", *key[1:], "r_q"]
-    entry = F.struct(
-        F.round("distance", 6).alias("dr"), F.col("site_id"), F.col("distance"), *[F.col(c) for c in payload]
-    )
+    # Per query point: a window keeps the k nearest candidates (Spark applies
+    # the limit per partition while sorting, as a WindowGroupLimit), then an
+    # aggregate packs those at most k rows into a sorted list.  Both are keyed
+    # on integer columns that the join's partitioning already clusters, so no
+    # pair is shuffled.
+    part = ["day", "cy", "cx", "salt", "qid"]
+    order = Window.partitionBy(*part).orderBy(F.col("dr").asc_nulls_last(), F.col("site_id").asc_nulls_last())
+    entry = F.struct(F.col("dr"), F.col("site_id"), F.col("distance"), *[F.col(c) for c in payload])
     top = (
         joined.withColumn("distance", dist)
-        .groupBy(*group)
-        .agg(F.slice(F.sort_array(F.collect_list(F.when(F.col("site_id").isNotNull(), entry))), 1, k).alias("top"))
+        .withColumn("dr", F.round("distance", 6))
+        .withColumn("_n", F.row_number().over(order))
+        .where(F.col("_n") <= k)
+        .groupBy(*part)
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("site_id").isNotNull(), entry))).alias("top"),
+            *[F.max(c).alias(c) for c in [*key[1:], "r_q"]],
+        )
     )
     if final:
         resolved = F.lit(True)
     else:
         kth = F.try_element_at(F.col("top"), F.lit(k))["dr"]
         resolved = (F.size("top") >= k) & (kth + F.lit(_MARGIN_MILES) < F.col("r_q") * F.lit(1.0 - 1e-9))
-    return top.select(*key, resolved.alias("resolved"), "top")
+    return top.select("qid", *key, resolved.alias("resolved"), "top")

@@ -135,9 +135,9 @@ def _brute_force(trips, accidents, k, ties):
     "options",
     [
         SearchOptions(),
-        SearchOptions(direct_max_sites=0),
-        SearchOptions(target_per_block=0.05, factor=3.0, min_cell_deg=1e-3, max_base_deg=1e-3, direct_max_sites=0),
-        SearchOptions(target_per_block=0.2, factor=4.0, broadcast_rows=0, salt=3, direct_max_sites=0),
+        SearchOptions(direct_max_sites=0, pair_budget=0),
+        SearchOptions(target_per_block=0.05, factor=3.0, min_cell_deg=1e-3, max_base_deg=1e-3, direct_max_sites=0, pair_budget=0),
+        SearchOptions(target_per_block=0.2, factor=4.0, broadcast_rows=0, salt=3, direct_max_sites=0, pair_budget=0),
     ],
 )
 def test_grid_search_equals_brute_force(spark, workspace, options):
@@ -163,7 +163,7 @@ def test_grid_search_equals_brute_force(spark, workspace, options):
 def test_shared_ranks_equal_brute_force(spark, workspace):
     trips, accidents = _random_case(spark, seed=11)
     k = 5
-    grid = SearchOptions(direct_max_sites=0, target_per_block=0.5)
+    grid = SearchOptions(direct_max_sites=0, target_per_block=0.5, pair_budget=0)
     feats = N.nearest_accident_features(trips, accidents, workspace, k=k, ties=True, options=grid)
     got = {r.trip_id: r for r in feats.collect()}
     ranked = N.nearest_pairs_with_ties(trips, accidents, k).collect()
@@ -208,7 +208,7 @@ def test_accidents_within_radius(hand_case):
 
 def test_time_filtered_search_same_through_grid_and_whole_day(spark, workspace):
     trips, accidents = _random_case(spark, seed=5)
-    grid = SearchOptions(direct_max_sites=0, target_per_block=0.5, factor=3.0)
+    grid = SearchOptions(direct_max_sites=0, target_per_block=0.5, factor=3.0, pair_budget=0)
     whole_day = SearchOptions(direct_max_sites=10**9)
     a = N.nearest_accident_features(trips, accidents, workspace, before_event=True, with_ids=True, options=grid)
     b = N.nearest_accident_features(trips, accidents, workspace, before_event=True, with_ids=True, options=whole_day)
