@@ -16,10 +16,12 @@ Two families of operators live here:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearmiss.functions.geo import haversine_miles, usable_point
+from nearmiss.functions.geo import MILES_PER_DEGREE, haversine_miles, usable_point
 from nearmiss.functions.temporal import add_minutes, minute_of_day
 from nearmiss.operators.knn import SearchOptions, nearest_sites
 from nearmiss.operators.partitioning import task_count
@@ -316,8 +318,6 @@ def accidents_within_radius(
     block of cells at least ``radius`` wide, and each distinct pickup point is
     joined to its own cell only; no pair beyond the block is formed.
     """
-    from nearmiss.functions.geo import MILES_PER_DEGREE
-
     cell_lat = radius / MILES_PER_DEGREE * 1.0001
     a = located_accidents(accidents)
     points = a.groupBy(F.to_date("accident_timestamp").alias("day"), F.col("latitude").alias("slat"), F.col("longitude").alias("slon")).agg(
@@ -325,12 +325,18 @@ def accidents_within_radius(
         F.sum("number_of_persons_injured").alias("inj"),
         F.sum("number_of_persons_killed").alias("kil"),
     )
-    # Longitude cells wide enough at the most poleward accident of the data.
-    max_abs_lat = a.agg(F.max(F.abs("latitude"))).first()[0]
-    import math
-
-    cos_max = max(math.cos(math.radians(min(max_abs_lat or 0.0, 89.0))), 1e-6)
-    cell_lon = cell_lat / cos_max
+    # Longitude cells wide enough at the most poleward accident of the data,
+    # plus one cell: a query farther poleward than that has no accident
+    # within the radius at all.
+    max_abs_lat = a.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
+    cos_max = max(math.cos(math.radians(min(max_abs_lat + cell_lat, 89.999))), 1e-6)
+    cell_lon = min(cell_lat / cos_max, 360.0)
+    # Accidents within two cells of the antimeridian also get a copy shifted
+    # by 360 degrees, so trips on the other side of it find them; the
+    # distance is periodic in longitude, so the copy measures the same.
+    near_edge = F.abs(F.col("slon")) > F.lit(180.0 - 2 * cell_lon)
+    shifted = points.where(near_edge).withColumn("slon", F.col("slon") - F.signum("slon") * F.lit(360.0))
+    points = points.unionByName(shifted)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     sx = (
         points.withColumns({"cy0": F.floor(F.col("slat") / cell_lat), "cx0": F.floor(F.col("slon") / cell_lon)})
@@ -371,3 +377,31 @@ def accidents_within_radius(
             for c in ("accidents_within_r", "injured_within_r", "killed_within_r")
         ],
     )
+
+
+def pivot_by_rank(
+    rows: DataFrame,
+    key: str | list[str],
+    measures: list[str],
+    k: int = NEIGHBOURS,
+    rank_col: str = "rank",
+    order_col: str | None = None,
+) -> DataFrame:
+    """Long ranked rows to one wide row per key: ``{measure}_{i}`` for i = 1..k.
+
+    Slots are fixed and in numeric order, so the schema does not depend on
+    the data.  When several rows share rank i, the one with the lowest
+    ``order_col`` (if given) fills the slot; a rank that does not occur gives
+    nulls.  One aggregate, no label-discovery pass.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rank = F.col(rank_col)
+    aggs = []
+    for m in measures:
+        for i in range(1, k + 1):
+            if order_col is None:
+                value = F.max(F.when(rank == i, F.col(m)))
+            else:
+                value = F.min_by(F.col(m), F.when(rank == i, F.col(order_col)))
+            aggs.append(value.alias(f"{m}_{i}"))
+    return rows.where(rank <= k).groupBy(*keys).agg(*aggs)

@@ -69,14 +69,40 @@ class Workspace:
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Write ``build()`` under ``tables/name`` unless already stored; read it back."""
+        """Write ``build()`` under ``tables/name`` unless already stored; read it back.
+
+        The rows are written to a fresh folder and renamed into place, so a
+        reader never sees a half-written table and two jobs staging the same
+        table at once both end up reading one complete copy.
+        """
         if not self.stored(name):
-            writer = build().write.mode("overwrite")
+            final = self.path("tables", name)
+            tmp = self.path("tables", f"_{name}-{uuid.uuid4().hex[:12]}")
+            writer = build().write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path("tables", name))
+            writer.parquet(tmp)
+            if not self._rename(tmp, final):
+                self._delete(tmp)
         return self.read(name)
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def _rename(self, src: str, dst: str) -> bool:
+        fs, jsrc = self._fs(src)
+        _, jdst = self._fs(dst)
+        if fs.exists(jdst):
+            return False
+        return bool(fs.rename(jsrc, jdst))
+
+    def _delete(self, path: str) -> None:
+        """Remove a folder this workspace wrote itself in the current call."""
+        fs, jpath = self._fs(path)
+        fs.delete(jpath, True)
+
     def scratch(self, prefix: str) -> str:
         """A new, unused folder path for one run's intermediates."""
         return self.path("scratch", f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -213,3 +213,32 @@ def test_time_filtered_search_same_through_grid_and_whole_day(spark, workspace):
     a = N.nearest_accident_features(trips, accidents, workspace, before_event=True, with_ids=True, options=grid)
     b = N.nearest_accident_features(trips, accidents, workspace, before_event=True, with_ids=True, options=whole_day)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_radius_counts_equal_brute_force(spark):
+    trips, accidents = _random_case(spark, seed=13)
+    for radius in (2.0, 150.0):
+        got = {r.trip_id: r for r in N.accidents_within_radius(trips, accidents, radius=radius).collect()}
+        pairs = N.pair_distances(trips, accidents).where(F.col("pickup_to_accident").isNotNull()).collect()
+        located = {r.accident_id: r for r in N.located_accidents(accidents).collect()}
+        want = {}
+        for p in pairs:
+            if round(p.pickup_to_accident, 6) <= radius:
+                n, inj, kil = want.get(p.trip_id, (0, 0, 0))
+                a = located[p.accident_id]
+                want[p.trip_id] = (n + 1, inj + (a.number_of_persons_injured or 0), kil + (a.number_of_persons_killed or 0))
+        for tid, row in got.items():
+            if row.accidents_within_r is None:
+                continue
+            assert (row.accidents_within_r, row.injured_within_r, row.killed_within_r) == want.get(tid, (0, 0, 0)), tid
+
+
+def test_pivot_by_rank_fixed_numeric_slots(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 10, 0.5), (1, 1, 9, 0.7), (1, 3, 11, 1.0), (1, 12, 12, 9.0), (2, 2, 5, 2.0)],
+        "trip_id long, rank int, accident_id long, d double",
+    )
+    out = {r.trip_id: r for r in N.pivot_by_rank(rows, "trip_id", ["d"], k=3, order_col="accident_id").collect()}
+    assert [c for c in N.pivot_by_rank(rows, "trip_id", ["d"], k=3).columns] == ["trip_id", "d_1", "d_2", "d_3"]
+    assert (out[1].d_1, out[1].d_2, out[1].d_3) == (0.7, None, 1.0)
+    assert (out[2].d_1, out[2].d_2, out[2].d_3) == (None, 2.0, None)
