@@ -330,13 +330,19 @@ def accidents_within_radius(
     # within the radius at all.
     max_abs_lat = a.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
     cos_max = max(math.cos(math.radians(min(max_abs_lat + cell_lat, 89.999))), 1e-6)
-    cell_lon = min(cell_lat / cos_max, 360.0)
-    # Accidents within two cells of the antimeridian also get a copy shifted
-    # by 360 degrees, so trips on the other side of it find them; the
-    # distance is periodic in longitude, so the copy measures the same.
-    near_edge = F.abs(F.col("slon")) > F.lit(180.0 - 2 * cell_lon)
-    shifted = points.where(near_edge).withColumn("slon", F.col("slon") - F.signum("slon") * F.lit(360.0))
-    points = points.unionByName(shifted)
+    cell_lon = cell_lat / cos_max
+    if 3 * cell_lon >= 360.0:
+        # Three columns would wrap the globe: use one column for everything.
+        cell_lon = 1e9
+    else:
+        # Accidents within two cells of the antimeridian also get a copy
+        # shifted by 360 degrees, so trips on the other side find them; the
+        # distance is periodic in longitude, so the copy measures the same.
+        # A copy lies at least three columns from its original, so no block
+        # holds both.
+        near_edge = F.abs(F.col("slon")) > F.lit(180.0 - 2 * cell_lon)
+        shifted = points.where(near_edge).withColumn("slon", F.col("slon") - F.signum("slon") * F.lit(360.0))
+        points = points.unionByName(shifted)
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     sx = (
         points.withColumns({"cy0": F.floor(F.col("slat") / cell_lat), "cx0": F.floor(F.col("slon") / cell_lon)})
