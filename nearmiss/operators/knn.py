@@ -133,8 +133,26 @@ def prune_sites(sites: DataFrame, k: int, use_time: bool, payload: list[str]) ->
     )
 
 
-def _nearest_sites(
-    queries: DataFrame,
+@dataclass
+class SiteIndex:
+    """Sites prepared for searching: pruned, with each day's grid size.
+
+    Built once by :func:`build_site_index` and stored under the workspace, it
+    can serve any number of searches (for example one per streaming
+    micro-batch) without preparing the sites again.
+    """
+
+    path: str
+    k: int
+    use_time: bool
+    payload: list[str]
+    options: SearchOptions
+    n_sites: int
+    smallest_grid_base: float | None
+    densest_day: int | None
+
+
+def build_site_index(
     sites: DataFrame,
     k: int,
     workspace: Workspace,
@@ -142,14 +160,39 @@ def _nearest_sites(
     payload: list[str] = (),
     use_time: bool = False,
     options: SearchOptions | None = None,
-) -> DataFrame:
-    """The k nearest sites of each distinct query point of each day.
+) -> SiteIndex:
+    """Prune ``sites`` to k per exact point and attach each day's grid size.
 
-    ``queries`` has ``day, qlat, qlon`` (and ``qtime`` with ``use_time``);
     ``sites`` has ``day, slat, slon, site_id`` (and ``stime``) plus the
-    ``payload`` columns.  With ``use_time`` a site counts only if
-    ``stime <= qtime``.  Rows with a null day or a null/NaN coordinate are not
-    searched.
+    ``payload`` columns.  One write; the counts that plan the search are
+    gathered during it.
+    """
+    opts = options or SearchOptions()
+    payload = list(payload)
+    path = workspace.scratch("sites")
+    pruned = prune_sites(sites, k, use_time, payload)
+    cells = _day_cells(pruned, k, opts)
+    n_sites, smallest_base, densest_day = _write_observed(
+        pruned.join(F.broadcast(cells), "day"),
+        path,
+        F.count(F.lit(1)),
+        F.min(F.when(_grid_day(k, opts), F.col("base_deg"))),
+        F.max("n_day"),
+    )
+    return SiteIndex(path, k, use_time, payload, opts, n_sites or 0, smallest_base, densest_day)
+
+
+def _grid_day(k: int, opts: SearchOptions) -> F.Column:
+    """Days dense enough for the grid; the others pair with the whole day."""
+    return F.col("n_day") > F.lit(max(opts.direct_max_sites, k - 1))
+
+
+def search_sites(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataFrame:
+    """The k nearest indexed sites of each distinct query point of each day.
+
+    ``queries`` has ``day, qlat, qlon`` (and ``qtime`` when the index was
+    built with ``use_time``; a site then counts only if ``stime <= qtime``).
+    Rows with a null day or a null/NaN coordinate are not searched.
 
     Returns one row per query point with at least one candidate: the query
     key and ``neighbours``, an array of at most k structs sorted by rounded
@@ -157,11 +200,17 @@ def _nearest_sites(
     ``site_id``, ``distance``, the payload, ``slot`` (1..k) and ``rank``
     (1 + number of candidates strictly nearer after rounding).
     """
-    opts = options or SearchOptions()
-    payload = list(payload)
+    with session_settings(queries.sparkSession, _SEARCH_SETTINGS):
+        return _search(queries, index, workspace)
+
+
+def _search(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataFrame:
+    opts, k, payload, use_time = index.options, index.k, index.payload, index.use_time
     spark = queries.sparkSession
     key = _query_key(use_time)
     run = workspace.scratch("knn")
+    if not index.n_sites:
+        return _empty_result(spark, key, payload, spark.read.parquet(index.path))
 
     q_all = queries.where(F.col("day").isNotNull() & usable_point("qlat", "qlon"))
     if use_time:
@@ -173,33 +222,21 @@ def _nearest_sites(
     q_all = spark.read.parquet(f"{run}/queries")
     n_parts = task_count(spark, n_queries, opts.queries_per_task)
 
-    # Pruned sites carry their day's grid size; counts come from the write.
-    pruned = prune_sites(sites, k, use_time, payload)
-    cells = _day_cells(pruned, k, opts)
-    grid_day = F.col("n_day") > F.lit(max(opts.direct_max_sites, k - 1))
-    n_sites, smallest_base, densest_day = _write_observed(
-        pruned.join(F.broadcast(cells), "day"),
-        f"{run}/sites",
-        F.count(F.lit(1)),
-        F.min(F.when(grid_day, F.col("base_deg"))),
-        F.max("n_day"),
-    )
-    if not n_sites:
-        return _empty_result(spark, key, payload, spark.read.parquet(f"{run}/sites"))
-    s = spark.read.parquet(f"{run}/sites")
+    s = spark.read.parquet(index.path).drop("n_day")
     cell_cols = ["base_deg", "stretch"]
     # One row per calendar day that has sites: small by construction.
-    days = spark.read.parquet(f"{run}/sites").select("day", "n_day", *cell_cols).dropDuplicates(["day"])
+    days = spark.read.parquet(index.path).select("day", "n_day", *cell_cols).dropDuplicates(["day"])
     q = q_all.join(F.broadcast(days), "day")
-    s = s.drop("n_day")
 
-    broadcast = n_sites * 9 <= opts.broadcast_rows
+    broadcast = index.n_sites * 9 <= opts.broadcast_rows
     level_outputs = []
     # Days with few sites (fewer than k, or no more than ``direct_max_sites``)
     # go straight to the whole-day level; only dense days use the grid.
+    grid_day = _grid_day(k, opts)
     pending = q.where(grid_day).select("qid", *key, *cell_cols)
     sparse = q.where(~grid_day).select("qid", *key, *cell_cols)
 
+    smallest_base = index.smallest_grid_base
     level = 0
     while smallest_base is not None and smallest_base * opts.factor**level <= opts.max_cell_deg:
         out_path = f"{run}/level={level}"
@@ -216,7 +253,7 @@ def _nearest_sites(
         level += 1
         # Few open queries: pairing them with their whole day is cheaper
         # than another grid level.
-        if unresolved * (densest_day or 0) <= opts.pair_budget:
+        if unresolved * (index.densest_day or 0) <= opts.pair_budget:
             break
 
     remaining = pending.unionByName(sparse)
@@ -241,18 +278,17 @@ def nearest_sites(
     use_time: bool = False,
     options: SearchOptions | None = None,
 ) -> DataFrame:
-    """The k nearest sites of each distinct query point of each day.
+    """Build a site index for ``sites`` and search it with ``queries``.
 
-    See :func:`_nearest_sites` for inputs and output.  Each query's candidate
-    list is built by an object hash aggregate; its default fallback to sorting
-    after 128 groups per task would sort every pair again, so the fallback is
-    raised while the levels run (the per-task memory is bounded by the task's
-    queries times their block sizes).
+    See :func:`build_site_index` and :func:`search_sites`.  Each query's
+    candidate list is packed by an object hash aggregate; its default
+    fallback to sorting after 128 groups per task would sort the rows again,
+    so the fallback is raised while the search runs (per task the memory is
+    bounded by its queries times k).
     """
     with session_settings(queries.sparkSession, _SEARCH_SETTINGS):
-        return _nearest_sites(
-            queries, sites, k, workspace, payload=payload, use_time=use_time, options=options
-        )
+        index = build_site_index(sites, k, workspace, payload=payload, use_time=use_time, options=options)
+        return _search(queries, index, workspace)
 
 
 _SEARCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1000000"}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import MILES_PER_DEGREE, haversine_miles, usable_point
 from nearmiss.functions.temporal import add_minutes, minute_of_day
-from nearmiss.operators.knn import SearchOptions, nearest_sites
+from nearmiss.operators.knn import SearchOptions, SiteIndex, build_site_index, nearest_sites, search_sites
 from nearmiss.operators.partitioning import task_count
 from nearmiss.sources.feeds import TRIP_COLUMNS
 from nearmiss.sources.workspace import Workspace
@@ -230,6 +230,7 @@ def nearest_accident_features(
     before_event: bool = False,
     with_ids: bool = False,
     options: SearchOptions | None = None,
+    index: SiteIndex | None = None,
 ) -> DataFrame:
     """One row per trip: its k nearest same-day located accidents as columns.
 
@@ -244,6 +245,8 @@ def nearest_accident_features(
     * ``before_event=True``: only accidents whose date plus ``time`` is at or
       before the trip's timestamp count (no look-ahead).
     * ``with_ids=True``: also return ``accident_id_i``.
+    * ``index``: a prebuilt :func:`accident_index` of ``accidents`` (same k
+      and ``before_event``), reused instead of preparing the accidents again.
     """
     ts_col = f"{end}_datetime"
     lat_col, lon_col = f"{end}_latitude", f"{end}_longitude"
@@ -253,20 +256,37 @@ def nearest_accident_features(
         {"day": F.to_date(ts_col), "qlat": F.col(lat_col), "qlon": F.col(lon_col)}
         | ({"qtime": F.col(ts_col)} if before_event else {})
     )
-    neighbours = nearest_sites(
-        keyed.select(*key),
-        _sites(accidents, before_event),
-        k,
-        workspace,
-        payload=list(MEASURES),
-        use_time=before_event,
-        options=options,
-    )
+    if index is None:
+        neighbours = nearest_sites(
+            keyed.select(*key),
+            _sites(accidents, before_event),
+            k,
+            workspace,
+            payload=list(MEASURES),
+            use_time=before_event,
+            options=options,
+        )
+    else:
+        neighbours = search_sites(keyed.select(*key), index, workspace)
     wide = _pivot(neighbours, key, prefix, k, ties, with_ids)
     cols = ["trip_id", *TRIP_COLUMNS, *slot_columns(prefix, k, with_ids)]
     return keyed.join(wide, key, "left").select(*cols)
 
 
+def accident_index(
+    accidents: DataFrame,
+    workspace: Workspace,
+    *,
+    k: int = NEIGHBOURS,
+    before_event: bool = False,
+    options: SearchOptions | None = None,
+) -> SiteIndex:
+    """Prepare located accidents once for many neighbour searches."""
+    return build_site_index(
+        _sites(accidents, before_event), k, workspace, payload=list(MEASURES), use_time=before_event, options=options
+    )
+
+
 def nearest_accident_rows(trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS) -> DataFrame:
     """Each trip's k nearest same-day accidents as rows, ``rank`` 1..k."""
     keyed = trips.withColumns(
