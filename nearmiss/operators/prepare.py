@@ -74,3 +74,32 @@ def drop_incomplete(df: DataFrame, required: list[str] | None = None) -> DataFra
 def fill_missing(df: DataFrame, columns: list[str] | None = None, code: int = MISSING_CODE) -> DataFrame:
     """Replace nulls and NaNs in the numeric ``columns`` with ``code``."""
     return df.na.fill(code, subset=columns or slot_columns())
+
+
+# Label range checks: longest plausible trip, fastest plausible average speed
+# and the longest plausible metered distance.
+MAX_TRIP_SECONDS = 86_400
+MAX_SPEED_MPH = 100.0
+MAX_TRIP_MILES = 1_000.0
+
+
+def label_outliers(trips: DataFrame) -> DataFrame:
+    """Trips whose duration label or implied speed cannot be right, with the reason.
+
+    Reasons are checked in a fixed order: ``non_positive_duration``,
+    ``longer_than_a_day``, ``absurd_distance``, ``too_fast``.  Kept apart
+    (not dropped) so the model's label can be range-checked before training.
+    """
+    labelled = with_label(trips)
+    hours = F.col("label") / F.lit(3600.0)
+    speed = F.when(F.col("label") > 0, F.col("trip_distance") / hours)
+    reason = (
+        F.when(F.col("label") <= 0, F.lit("non_positive_duration"))
+        .when(F.col("label") > MAX_TRIP_SECONDS, F.lit("longer_than_a_day"))
+        .when(F.col("trip_distance") > MAX_TRIP_MILES, F.lit("absurd_distance"))
+        .when(speed > MAX_SPEED_MPH, F.lit("too_fast"))
+    )
+    return (
+        labelled.select("trip_id", "pickup_datetime", "trip_distance", "label", speed.alias("speed_mph"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )

@@ -73,3 +73,24 @@ def ingest_file_summary(feeds: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def feature_coverage(features: DataFrame, k: int = 5, prefix: str = "pickup_to_accident") -> DataFrame:
+    """Per pickup month: trips, trips with all k neighbours, trips with none,
+    and the mean distance to the nearest accident.
+
+    A drop in coverage or a jump in distance shows a feed problem (missing
+    collision exports, a broken date format) before it reaches the model.
+    """
+    filled = sum(F.when(F.col(f"{prefix}_{i}").isNotNull(), 1).otherwise(0) for i in range(1, k + 1))
+    month = F.trunc(F.to_date("pickup_datetime"), "month").alias("month")
+    return (
+        features.where(F.col("pickup_datetime").isNotNull())
+        .groupBy(month)
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count(F.when(filled == k, 1)).alias("full_neighbours"),
+            F.count(F.when(filled == 0, 1)).alias("no_neighbours"),
+            F.avg(f"{prefix}_1").alias("mean_nearest_miles"),
+        )
+    )

@@ -340,3 +340,16 @@ def prediction_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 def prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five scored hold-out rows with the smallest trip ids."""
     return DurationJob(spark, source_dir).preview(5)
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def feature_coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup month: trips, full and empty neighbour sets, mean nearest miles."""
+    return summary.feature_coverage(nearest_accident_features(spark, source_dir))
+
+
+def trip_label_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips with an impossible duration or speed, and why."""
+    return prepare.label_outliers(_src(spark, source_dir).trips())

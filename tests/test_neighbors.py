@@ -242,3 +242,21 @@ def test_pivot_by_rank_fixed_numeric_slots(spark):
     assert [c for c in N.pivot_by_rank(rows, "trip_id", ["d"], k=3).columns] == ["trip_id", "d_1", "d_2", "d_3"]
     assert (out[1].d_1, out[1].d_2, out[1].d_3) == (0.7, None, 1.0)
     assert (out[2].d_1, out[2].d_2, out[2].d_3) == (None, 2.0, None)
+
+
+def test_feature_coverage_by_month(spark):
+    from nearmiss.operators.summary import feature_coverage
+
+    rows = [
+        (1, dt.datetime(2016, 1, 3), 1.0, 2.0, 3.0, 4.0, 5.0),
+        (2, dt.datetime(2016, 1, 9), None, None, None, None, None),
+        (3, dt.datetime(2016, 1, 20), 3.0, None, None, None, None),
+        (4, dt.datetime(2016, 2, 1), 0.5, 1.0, 1.0, 2.0, 2.5),
+        (5, None, 9.0, 9.0, 9.0, 9.0, 9.0),
+    ]
+    schema = "trip_id long, pickup_datetime timestamp_ntz, " + ", ".join(f"pickup_to_accident_{i} double" for i in range(1, 6))
+    out = {r.month: r for r in feature_coverage(spark.createDataFrame(rows, schema)).collect()}
+    jan, feb = out[dt.date(2016, 1, 1)], out[dt.date(2016, 2, 1)]
+    assert (jan.trips, jan.full_neighbours, jan.no_neighbours, jan.mean_nearest_miles) == (3, 1, 1, 2.0)
+    assert (feb.trips, feb.full_neighbours, feb.no_neighbours, feb.mean_nearest_miles) == (1, 1, 0, 0.5)
+    assert len(out) == 2
