@@ -3,7 +3,7 @@
 import pytest
 
 from nearmiss.plans import queries as Q
-from nearmiss.plans import reference_sql as R
+from nearmiss.plans import expected_sql as R
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
