@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import EARTH_RADIUS_MILES, haversine_miles, usable_point
-from nearmiss.operators.partitioning import session_settings, task_count
+from nearmiss.operators.partitioning import day_salts, session_settings, task_count
 from nearmiss.sources.workspace import Workspace
 
 # Margin (miles) between the k-th distance and the proof radius, covering
@@ -370,11 +370,18 @@ def _search_level(
         q = q.repartition(n_parts, "qid").withColumn("salt", F.lit(0))
         sx = F.broadcast(sx.withColumn("salt", F.lit(0)))
     else:
-        # Shuffle both sides on (day, cell, salt): a hot cell is spread over
-        # `salt` tasks by query point, and the window reuses the partitioning.
-        q = q.withColumn("salt", F.pmod(F.xxhash64("qid"), F.lit(opts.salt)))
+        # Shuffle both sides on (day, cell, salt).  Each day gets as many salt
+        # buckets as its open queries need (at least ``opts.salt``), so a hot
+        # day or cell is spread by query point; sites are copied once per
+        # bucket of their day, and the window reuses the partitioning.
+        salts = day_salts(q.select("day"), "day", max(opts.queries_per_task // 8, 1)).withColumn(
+            "_salts", F.greatest(F.col("_salts"), F.lit(opts.salt))
+        )
+        q = q.join(F.broadcast(salts), q["day"] == salts["_salt_day"], "left").drop("_salt_day")
+        q = q.withColumn("salt", F.pmod(F.xxhash64("qid"), F.coalesce(F.col("_salts"), F.lit(opts.salt)))).drop("_salts")
+        sx = sx.join(F.broadcast(salts), sx["day"] == salts["_salt_day"], "inner").drop("_salt_day")
+        sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         q = q.repartition(n_parts, "day", "cy", "cx", "salt")
-        sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(opts.salt - 1))))
         sx = sx.repartition(n_parts, "day", "cy", "cx", "salt")
 
     q = q.alias("q")

@@ -6,8 +6,8 @@ Two families of operators live here:
   ``ranked_pairs``, ``nearest_pairs_with_ties``) return one row per trip and
   same-day accident.  Their output *is* every pair of a day, so they are as
   large as that product; they broadcast the accidents when their size allows
-  and otherwise shuffle on ``(day, salt)``, so one hot day is spread over
-  ``salt`` tasks.
+  and otherwise shuffle on ``(day, salt)``, with as many salt buckets per day
+  as that day's trips need, so one hot day is spread over many tasks.
 * **Feature operators** (``nearest_accident_features`` and variants) return
   one row per trip.  They use the grid search of :mod:`nearmiss.operators.knn`,
   which never forms the full set of pairs, and join its per-point result back
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nearmiss.functions.geo import MILES_PER_DEGREE, haversine_miles, usable_point
 from nearmiss.functions.temporal import add_minutes, minute_of_day
 from nearmiss.operators.knn import SearchOptions, SiteIndex, build_site_index, nearest_sites, search_sites
-from nearmiss.operators.partitioning import task_count
+from nearmiss.operators.partitioning import day_salts, task_count
 from nearmiss.sources.feeds import TRIP_COLUMNS
 from nearmiss.sources.workspace import Workspace
 
@@ -65,11 +65,12 @@ def _pair_join(
     *,
     day_col: str = "pickup_datetime",
     broadcast_rows: int = 2_000_000,
-    salt: int = 16,
     trips_per_task: int = 50_000,
 ) -> DataFrame:
     """Trips joined to the located accidents of the same calendar day.
 
+    Accidents are broadcast when their (checked) count allows; otherwise both
+    sides shuffle on ``(day, salt)`` with a per-day number of salt buckets.
     Adds ``_day`` and ``_salt``; windows over ``(_day, _salt, trip_id)`` then
     reuse the join's partitioning, so pairs are never shuffled a second time.
     """
@@ -82,27 +83,33 @@ def _pair_join(
         t = t.repartition(n_parts, "trip_id").withColumn("_salt", F.lit(0))
         a = F.broadcast(a.withColumn("_asalt", F.lit(0)))
     else:
-        t = t.withColumn("_salt", F.pmod(F.xxhash64("trip_id"), F.lit(salt)))
-        a = a.withColumn("_asalt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        # Each day gets as many salt buckets as its trips need; accidents are
+        # copied once per bucket of their day.
+        salts = day_salts(t.select("_day"), "_day", trips_per_task)
+        t = t.join(F.broadcast(salts), t["_day"] == salts["_salt_day"], "left").drop("_salt_day")
+        t = t.withColumn("_salt", F.pmod(F.xxhash64("trip_id"), F.coalesce(F.col("_salts"), F.lit(1)))).drop("_salts")
+        a = a.join(F.broadcast(salts), a["_aday"] == salts["_salt_day"], "inner").drop("_salt_day")
+        a = a.withColumn("_asalt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         t = t.repartition(n_parts, "_day", "_salt")
         a = a.repartition(n_parts, "_aday", "_asalt")
     cond = (t["_day"] == a["_aday"]) & (t["_salt"] == a["_asalt"])
     return t.join(a, cond, how).drop("_aday", "_asalt")
 
 
-def same_day_pairs(trips: DataFrame, accidents: DataFrame) -> DataFrame:
+def same_day_pairs(trips: DataFrame, accidents: DataFrame, *, broadcast_rows: int = 2_000_000) -> DataFrame:
     """Every trip with every located accident of its pickup date (left join).
 
     Time of day and the pickup point play no part; a trip with no accident
     that day keeps one row with null accident columns.
     """
     located = located_accidents(accidents)
-    return _pair_join(trips, located, "left").select("trip_id", *TRIP_COLUMNS, *ACCIDENT_PAIR_COLUMNS)
+    pairs = _pair_join(trips, located, "left", broadcast_rows=broadcast_rows)
+    return pairs.select("trip_id", *TRIP_COLUMNS, *ACCIDENT_PAIR_COLUMNS)
 
 
-def _scored_pairs(trips: DataFrame, accidents: DataFrame) -> DataFrame:
+def _scored_pairs(trips: DataFrame, accidents: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
     located = located_accidents(accidents)
-    pairs = _pair_join(trips, located, "inner")
+    pairs = _pair_join(trips, located, "inner", broadcast_rows=broadcast_rows)
     return pairs.withColumn(
         "pickup_to_accident",
         haversine_miles("pickup_latitude", "pickup_longitude", "latitude", "longitude"),
@@ -117,7 +124,14 @@ def pair_distances(trips: DataFrame, accidents: DataFrame) -> DataFrame:
     return _scored_pairs(trips, accidents).select(*PAIR_COLUMNS)
 
 
-def ranked_pairs(trips: DataFrame, accidents: DataFrame, ties: bool = False, max_rank: int | None = None) -> DataFrame:
+def ranked_pairs(
+    trips: DataFrame,
+    accidents: DataFrame,
+    ties: bool = False,
+    max_rank: int | None = None,
+    *,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
     """Same-day pairs with a distance, numbered per trip by rounded distance.
 
     ``ties=False``: ``rank`` is the position by (rounded distance, accident
@@ -127,7 +141,7 @@ def ranked_pairs(trips: DataFrame, accidents: DataFrame, ties: bool = False, max
     directly on the window so Spark applies it per partition before sorting
     everything (``WindowGroupLimit``).
     """
-    scored = _scored_pairs(trips, accidents).where(F.col("pickup_to_accident").isNotNull())
+    scored = _scored_pairs(trips, accidents, broadcast_rows).where(F.col("pickup_to_accident").isNotNull())
     scored = scored.withColumn("_dr", F.round("pickup_to_accident", 6))
     part = ["_day", "_salt", "trip_id"]
     if ties:

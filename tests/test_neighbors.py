@@ -260,3 +260,13 @@ def test_feature_coverage_by_month(spark):
     assert (jan.trips, jan.full_neighbours, jan.no_neighbours, jan.mean_nearest_miles) == (3, 1, 1, 2.0)
     assert (feb.trips, feb.full_neighbours, feb.no_neighbours, feb.mean_nearest_miles) == (1, 1, 0, 0.5)
     assert len(out) == 2
+
+
+def test_salted_pair_join_equals_broadcast(spark):
+    trips, accidents = _random_case(spark, seed=17)
+    a = N.ranked_pairs(trips, accidents, ties=True, max_rank=5)
+    b = N.ranked_pairs(trips, accidents, ties=True, max_rank=5, broadcast_rows=0)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    c = N.same_day_pairs(trips, accidents, broadcast_rows=0)
+    d = N.same_day_pairs(trips, accidents)
+    assert c.count() == d.count() and c.exceptAll(d).count() == 0
