@@ -143,7 +143,10 @@ def with_row_ids(df: DataFrame, feed_no: int, column: str = "trip_id") -> DataFr
     per file.  Works for file scans that expose ``_metadata.row_index``
     (Parquet).
     """
-    files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
+    if len(df.inputFiles()) <= 1:
+        files = []
+    else:
+        files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
     if len(files) >= 1 << (_FEED_SHIFT - _FILE_SHIFT):
         raise ValueError(f"too many files in one feed: {len(files)}")
     if len(files) <= 1:

@@ -93,3 +93,14 @@ def test_accidents_dedupe_and_parse(spark):
     assert acc[8].accident_timestamp is None and acc[8].number_of_persons_injured is None
     bad = {r.accident_id: r.reason for r in feeds.bad_dates(feeds.load_accidents(raw)).collect()}
     assert bad == {8: "unparseable", 9: "missing"}
+
+
+def test_trip_ids_unique_across_files(spark, tiny, tmp_path):
+    y = spark.read.parquet(f"{tiny}/yellow_trips.parquet")
+    folder = str(tmp_path / "yellow")
+    y.repartition(3).write.parquet(folder)
+    multi = spark.read.parquet(folder)
+    assert len(multi.inputFiles()) > 1
+    trips = feeds.load_trips([multi, spark.read.parquet(f"{tiny}/green_trips.parquet")])
+    n = trips.count()
+    assert n == trips.select("trip_id").distinct().count() == y.count() + spark.read.parquet(f"{tiny}/green_trips.parquet").count()
