@@ -344,6 +344,7 @@ def accidents_within_radius(
     *,
     broadcast_rows: int = 2_000_000,
     salt: int = 8,
+    points_per_task: int = 20_000,
 ) -> DataFrame:
     """Per trip: same-day located accidents within ``radius`` miles, and the
     people they injured and killed.
@@ -394,8 +395,15 @@ def accidents_within_radius(
     if n_points * 9 <= broadcast_rows:
         joined = q.join(F.broadcast(sx), ["day", "cy", "cx"], "left")
     else:
-        q = q.withColumn("salt", F.pmod(F.xxhash64("qlat", "qlon"), F.lit(salt)))
-        sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+        # Per-day salt buckets by query point, at least ``salt``; accident
+        # points are copied once per bucket of their day.
+        salts = day_salts(q.select("day"), "day", points_per_task).withColumn(
+            "_salts", F.greatest(F.col("_salts"), F.lit(salt))
+        )
+        q = q.join(F.broadcast(salts), q["day"] == salts["_salt_day"], "left").drop("_salt_day")
+        q = q.withColumn("salt", F.pmod(F.xxhash64("qlat", "qlon"), F.coalesce(F.col("_salts"), F.lit(salt)))).drop("_salts")
+        sx = sx.join(F.broadcast(salts), sx["day"] == salts["_salt_day"], "inner").drop("_salt_day")
+        sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         joined = q.join(sx, ["day", "cy", "cx", "salt"], "left")
     near = F.round(haversine_miles("qlat", "qlon", "slat", "slon"), 6) <= radius
     per_point = joined.groupBy("day", "qlat", "qlon").agg(

@@ -270,3 +270,10 @@ def test_salted_pair_join_equals_broadcast(spark):
     c = N.same_day_pairs(trips, accidents, broadcast_rows=0)
     d = N.same_day_pairs(trips, accidents)
     assert c.count() == d.count() and c.exceptAll(d).count() == 0
+
+
+def test_radius_counts_same_through_shuffle(spark):
+    trips, accidents = _random_case(spark, seed=19)
+    a = N.accidents_within_radius(trips, accidents, radius=5.0)
+    b = N.accidents_within_radius(trips, accidents, radius=5.0, broadcast_rows=0, salt=3)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
