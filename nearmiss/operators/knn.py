@@ -160,6 +160,7 @@ def build_site_index(
     payload: list[str] = (),
     use_time: bool = False,
     options: SearchOptions | None = None,
+    path: str | None = None,
 ) -> SiteIndex:
     """Prune ``sites`` to k per exact point and attach each day's grid size.
 
@@ -169,7 +170,7 @@ def build_site_index(
     """
     opts = options or SearchOptions()
     payload = list(payload)
-    path = workspace.scratch("sites")
+    path = path or workspace.scratch("sites")
     pruned = prune_sites(sites, k, use_time, payload)
     cells = _day_cells(pruned, k, opts)
     n_sites, smallest_base, densest_day = _write_observed(
@@ -182,6 +183,32 @@ def build_site_index(
     return SiteIndex(path, k, use_time, payload, opts, n_sites or 0, smallest_base, densest_day)
 
 
+def open_site_index(
+    spark,
+    path: str,
+    k: int,
+    *,
+    payload: list[str] = (),
+    use_time: bool = False,
+    options: SearchOptions | None = None,
+) -> SiteIndex:
+    """A site index stored earlier by :func:`build_site_index` at ``path``.
+
+    The planning figures are read back with one small aggregate.
+    """
+    opts = options or SearchOptions()
+    stats = (
+        spark.read.parquet(path)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.when(_grid_day(k, opts), F.col("base_deg"))).alias("b"),
+            F.max("n_day").alias("d"),
+        )
+        .first()
+    )
+    return SiteIndex(path, k, use_time, list(payload), opts, stats["n"] or 0, stats["b"], stats["d"])
+
+
 def _grid_day(k: int, opts: SearchOptions) -> F.Column:
     """Days dense enough for the grid; the others pair with the whole day."""
     return F.col("n_day") > F.lit(max(opts.direct_max_sites, k - 1))

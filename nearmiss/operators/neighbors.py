@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import MILES_PER_DEGREE, haversine_miles, usable_point
 from nearmiss.functions.temporal import add_minutes, minute_of_day
-from nearmiss.operators.knn import SearchOptions, SiteIndex, build_site_index, nearest_sites, search_sites
+from nearmiss.operators.knn import (
+    SearchOptions,
+    SiteIndex,
+    build_site_index,
+    nearest_sites,
+    open_site_index,
+    search_sites,
+)
 from nearmiss.operators.partitioning import day_salts, task_count
 from nearmiss.sources.feeds import TRIP_COLUMNS
 from nearmiss.sources.workspace import Workspace
@@ -294,11 +301,20 @@ def accident_index(
     k: int = NEIGHBOURS,
     before_event: bool = False,
     options: SearchOptions | None = None,
+    path: str | None = None,
 ) -> SiteIndex:
-    """Prepare located accidents once for many neighbour searches."""
-    return build_site_index(
-        _sites(accidents, before_event), k, workspace, payload=list(MEASURES), use_time=before_event, options=options
-    )
+    """Prepare located accidents once for many neighbour searches.
+
+    With ``path`` the index is stored there (once) and reopened on later
+    calls, so every job over the same accidents shares it.
+    """
+    sites = _sites(accidents, before_event)
+    if path is None:
+        return build_site_index(sites, k, workspace, payload=list(MEASURES), use_time=before_event, options=options)
+    if not workspace.exists(f"{path}/_SUCCESS"):
+        built = build_site_index(sites, k, workspace, payload=list(MEASURES), use_time=before_event, options=options)
+        workspace.publish(built.path, path)
+    return open_site_index(accidents.sparkSession, path, k, payload=list(MEASURES), use_time=before_event, options=options)
 
 
 def nearest_accident_rows(trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS) -> DataFrame:

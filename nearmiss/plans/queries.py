@@ -169,25 +169,26 @@ def daily_pair_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_accident_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per trip: distance, deaths and injuries of the 5 nearest same-day accidents."""
     s = _src(spark, source_dir)
-    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace)
+    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, index=s.accident_index())
 
 
 def nearest_accident_features_rank_ties(spark: SparkSession, source_dir: str) -> DataFrame:
     """As nearest_accident_features with shared ranks that leave empty slots."""
     s = _src(spark, source_dir)
-    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, ties=True)
+    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, ties=True, index=s.accident_index())
 
 
 def nearest_accidents_before_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Neighbour features counting only accidents at or before the pickup."""
     s = _src(spark, source_dir)
-    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, before_event=True)
+    index = s.accident_index(before_event=True)
+    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, before_event=True, index=index)
 
 
 def nearest_accidents_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Neighbour features of the drop-off point on the drop-off date."""
     s = _src(spark, source_dir)
-    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, end="dropoff")
+    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, end="dropoff", index=s.accident_index())
 
 
 def approx_nearest_accident_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +198,7 @@ def approx_nearest_accident_features(spark: SparkSession, source_dir: str) -> Da
     only the pairs of each query's 3x3 block on dense days.
     """
     s = _src(spark, source_dir)
-    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, with_ids=True)
+    return N.nearest_accident_features(s.trips(), s.accidents(), s.workspace, with_ids=True, index=s.accident_index())
 
 
 def nearest_topk(spark: SparkSession, source_dir: str) -> DataFrame:

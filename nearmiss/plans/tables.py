@@ -49,3 +49,12 @@ class Sources:
     def bad_dates(self) -> DataFrame:
         """Side table of accidents whose date is missing or unreadable."""
         return self.workspace.stage(self.staged("bad-dates"), lambda: feeds.bad_dates(self.accidents()))
+
+    def accident_index(self, before_event: bool = False):
+        """The located accidents prepared for neighbour searches, stored once."""
+        from nearmiss.operators.neighbors import accident_index
+
+        name = self.staged("accident-index-timed" if before_event else "accident-index")
+        return accident_index(
+            self.accidents(), self.workspace, before_event=before_event, path=self.workspace.path("tables", name)
+        )

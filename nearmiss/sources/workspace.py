@@ -82,10 +82,15 @@ class Workspace:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(tmp)
-            if not self._rename(tmp, final):
-                self._delete(tmp)
+            self.publish(tmp, final)
         return self.read(name)
 
+    def publish(self, tmp: str, final: str) -> None:
+        """Rename a folder written in this call into place; if another job got
+        there first, keep its copy and remove ours."""
+        if not self._rename(tmp, final):
+            self._delete(tmp)
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(path)

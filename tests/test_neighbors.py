@@ -277,3 +277,15 @@ def test_radius_counts_same_through_shuffle(spark):
     a = N.accidents_within_radius(trips, accidents, radius=5.0)
     b = N.accidents_within_radius(trips, accidents, radius=5.0, broadcast_rows=0, salt=3)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
+
+
+def test_stored_index_gives_same_features(spark, tiny, workspace):
+    from nearmiss.plans import queries as Q
+    from nearmiss.plans.tables import Sources
+
+    s = Sources(spark, tiny)
+    fresh = N.nearest_accident_features(s.trips(), s.accidents(), workspace, before_event=True)
+    stored = Q.nearest_accidents_before_pickup(spark, tiny)
+    again = Q.nearest_accidents_before_pickup(spark, tiny)
+    assert fresh.count() == stored.count() == again.count()
+    assert fresh.exceptAll(stored).count() == 0 and stored.exceptAll(again).count() == 0
