@@ -217,27 +217,33 @@ def _sites(accidents: DataFrame, use_time: bool) -> DataFrame:
     return located.select(*[v.alias(k) for k, v in cols.items()])
 
 
-def _slot_entry(i: int, ties: bool) -> F.Column:
-    """The neighbour that fills slot ``i``.
+def _pivot(neighbours: DataFrame, key: list[str], prefix: str, k: int, ties: bool, with_ids: bool) -> DataFrame:
+    """One wide row per query point; no aggregation, the list is already sorted.
 
-    Without ties, the i-th entry of the sorted list; with ties, the first
-    (lowest id) entry whose shared rank is i, or null when a tie skipped it.
+    Without ties, slot i is the i-th entry.  With ties, slot i is the first
+    (lowest id) entry whose shared rank is i, or null when a tie skipped it;
+    those k entries are found in one pass over the list.
     """
-    nb = F.col("neighbours")
     if ties:
-        return F.try_element_at(F.filter(nb, lambda x: x["rank"] == i), F.lit(1))
-    return F.try_element_at(nb, F.lit(i))
+        nb = F.col("neighbours")
+        slots = F.transform(
+            F.sequence(F.lit(1), F.lit(k)),
+            lambda i: F.try_element_at(F.filter(nb, lambda x: x["rank"] == i), F.lit(1)),
+        )
+    else:
+        slots = F.col("neighbours")
+    rows = neighbours.select(*key, slots.alias("_slots"))
 
+    def entry(i: int) -> F.Column:
+        return F.try_element_at(F.col("_slots"), F.lit(i))
 
-def _pivot(neighbours: DataFrame, key: list[str], prefix: str, k: int, ties: bool, with_ids: bool) -> DataFrame:
-    """One wide row per query point; no aggregation, the list is already sorted."""
     cols = []
     if with_ids:
-        cols += [_slot_entry(i, ties)["site_id"].alias(f"accident_id_{i}") for i in range(1, k + 1)]
-    cols += [_slot_entry(i, ties)["distance"].alias(f"{prefix}_{i}") for i in range(1, k + 1)]
+        cols += [entry(i)["site_id"].alias(f"accident_id_{i}") for i in range(1, k + 1)]
+    cols += [entry(i)["distance"].alias(f"{prefix}_{i}") for i in range(1, k + 1)]
     for m in MEASURES:
-        cols += [_slot_entry(i, ties)[m].alias(f"{m}_{i}") for i in range(1, k + 1)]
-    return neighbours.select(*key, *cols)
+        cols += [entry(i)[m].alias(f"{m}_{i}") for i in range(1, k + 1)]
+    return rows.select(*key, *cols)
 
 
 def nearest_accident_features(
