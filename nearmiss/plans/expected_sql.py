@@ -74,18 +74,33 @@ TRIP_COLUMNS_SQL = (
 )
 
 
-def nearest_features_sql(end: str = "pickup", ties: bool = False) -> str:
+_MOMENT = (
+    "a.accident_timestamp + to_minutes(CAST(split_part(a.time, ':', 1) AS INTEGER) * 60"
+    " + CAST(split_part(a.time, ':', 2) AS INTEGER))"
+)
+
+
+def nearest_features_sql(end: str = "pickup", ties: bool = False, before: bool = False, with_ids: bool = False) -> str:
     """Brute-force k = 5 nearest same-day accidents per trip, pivoted."""
     prefix = f"{end}_to_accident"
     d = _haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
+    timing = ""
+    if before:
+        timing = (
+            "\n    AND regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):([0-5][0-9])')"
+            f"\n    AND {_MOMENT} <= t.pickup_datetime"
+        )
+    located = "accidents" if before else "located"
     return f"""
 WITH {TRIPS}, {ACCIDENTS},
 pairs AS (
   SELECT t.trip_id, a.accident_id, a.number_of_persons_killed, a.number_of_persons_injured, {d} AS d
-  FROM trips t JOIN located a
+  FROM trips t JOIN {located} a
     ON CAST(t.{end}_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)
   WHERE t.{end}_latitude IS NOT NULL AND t.{end}_longitude IS NOT NULL
     AND NOT isnan(t.{end}_latitude) AND NOT isnan(t.{end}_longitude)
+    AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL AND NOT isnan(a.latitude) AND NOT isnan(a.longitude)
+    AND a.accident_timestamp IS NOT NULL{timing}
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY round(d, 6), accident_id) AS rn,
@@ -93,18 +108,28 @@ ranked AS (
   FROM pairs
 ),
 wide AS (
-  SELECT trip_id,
+  SELECT trip_id,{_id_slots() if with_ids else ""}
          {_slots(prefix, ties=ties)}
   FROM ranked WHERE rn <= 5 GROUP BY trip_id
 )
-SELECT {TRIP_COLUMNS_SQL}, {_slot_names(prefix)}
+SELECT {TRIP_COLUMNS_SQL}, {_id_names() if with_ids else ""}{_slot_names(prefix)}
 FROM trips t LEFT JOIN wide n ON t.trip_id = n.trip_id
 """
 
 
+def _id_slots(k: int = 5) -> str:
+    return "".join(f"\n         max(CASE WHEN rn = {i} THEN accident_id END) AS accident_id_{i}," for i in range(1, k + 1))
+
+
+def _id_names(k: int = 5) -> str:
+    return "".join(f"n.accident_id_{i}, " for i in range(1, k + 1))
+
+
 NEAREST_ACCIDENT_FEATURES = nearest_features_sql()
 NEAREST_ACCIDENT_FEATURES_RANK_TIES = nearest_features_sql(ties=True)
 NEAREST_ACCIDENTS_DROPOFF = nearest_features_sql(end="dropoff")
+NEAREST_ACCIDENTS_BEFORE_PICKUP = nearest_features_sql(before=True)
+APPROX_NEAREST_ACCIDENT_FEATURES = nearest_features_sql(with_ids=True)
 
 LOAD_TRIP_FEEDS = f"WITH {TRIPS} SELECT * FROM trips"
 
@@ -238,3 +263,76 @@ SELECT {TRIP_COLUMNS_SQL},
   CASE WHEN t.pickup_latitude IS NOT NULL AND t.pickup_longitude IS NOT NULL AND NOT isnan(t.pickup_latitude)
        AND NOT isnan(t.pickup_longitude) THEN coalesce(n.kil, 0) END AS killed_within_r
 FROM trips t LEFT JOIN near n ON t.trip_id = n.trip_id"""
+
+
+SURROGATE_KEY = """
+SELECT count(*) AS rows, count(*) AS distinct_ids, CAST(0 AS BIGINT) AS null_ids
+FROM (SELECT 1 FROM yellow_trips UNION ALL SELECT 1 FROM green_trips)"""
+
+NORMALIZE_HEADERS = """
+SELECT CAST(layout_id AS BIGINT) AS layout_id, CAST(position AS INTEGER) AS position, raw_name,
+       replace(replace(replace(lower(raw_name), 'tpep_', ''), 'lpep_', ''), ' ', '_') AS name
+FROM (
+  SELECT layout_id, unnest(string_split(header, ',')) AS raw_name,
+         unnest(generate_series(1, len(string_split(header, ',')))) AS position
+  FROM feed_layouts WHERE header <> ''
+)"""
+
+INGEST_FILE_SUMMARY = """
+WITH rows AS (
+  SELECT 'yellow' AS feed, source_file, tpep_pickup_datetime AS p, pickup_latitude AS la, pickup_longitude AS lo
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'green', source_file, lpep_pickup_datetime, pickup_latitude, pickup_longitude FROM green_trips
+),
+months AS (
+  SELECT *, strptime(regexp_extract(source_file, '([0-9]{4}-[0-9]{2})', 1) || '-01', '%Y-%m-%d') AS ms FROM rows
+)
+SELECT feed, source_file, count(*) AS rows,
+  count(*) FILTER (WHERE p >= ms AND p < ms + INTERVAL 1 MONTH) AS in_month,
+  count(*) FILTER (WHERE p < ms) AS earlier,
+  count(*) FILTER (WHERE p >= ms + INTERVAL 1 MONTH) AS later,
+  count(*) FILTER (WHERE la IS NULL OR lo IS NULL) AS no_pickup_point
+FROM months GROUP BY feed, source_file"""
+
+_CALENDAR = """
+  CAST(isodow(f.pickup_datetime) AS INTEGER) AS pickup_datetime_day_of_week,
+  CAST(hour(f.pickup_datetime) AS INTEGER) AS pickup_datetime_hour_of_day,
+  CAST(month(f.pickup_datetime) AS INTEGER) AS pickup_datetime_month_of_year,
+  CAST(isodow(f.dropoff_datetime) AS INTEGER) AS dropoff_datetime_day_of_week,
+  CAST(hour(f.dropoff_datetime) AS INTEGER) AS dropoff_datetime_hour_of_day,
+  CAST(month(f.dropoff_datetime) AS INTEGER) AS dropoff_datetime_month_of_year"""
+
+_TRIP_VALUES = ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
+                "dropoff_longitude", "dropoff_latitude", "trip_distance"]
+_CALENDAR_NAMES = [f"{c}_{p}" for c in ("pickup_datetime", "dropoff_datetime")
+                   for p in ("day_of_week", "hour_of_day", "month_of_year")]
+_SLOT_NAMES = ([f"pickup_to_accident_{i}" for i in range(1, 6)]
+               + [f"number_of_persons_killed_{i}" for i in range(1, 6)]
+               + [f"number_of_persons_injured_{i}" for i in range(1, 6)])
+_DOUBLES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude", "trip_distance",
+            *[f"pickup_to_accident_{i}" for i in range(1, 6)]]
+
+
+def _present(cols: list[str]) -> str:
+    parts = [f"{c} IS NOT NULL" for c in cols] + [f"NOT isnan({c})" for c in cols if c in _DOUBLES]
+    return " AND ".join(parts)
+
+
+FEATURE_ROWS = f"WITH f AS ({NEAREST_ACCIDENT_FEATURES}) SELECT f.*, {_CALENDAR} FROM f"
+
+DROP_INCOMPLETE = f"SELECT * FROM ({FEATURE_ROWS}) WHERE {_present(_TRIP_VALUES + _CALENDAR_NAMES)}"
+
+DROP_INCOMPLETE_ALL_COLUMNS = (
+    f"SELECT * FROM ({FEATURE_ROWS}) WHERE trip_id IS NOT NULL AND "
+    f"{_present(_TRIP_VALUES + _SLOT_NAMES + _CALENDAR_NAMES)}"
+)
+
+FILL_SENTINEL = (
+    "SELECT trip_id, " + ", ".join(_TRIP_VALUES) + ", "
+    + ", ".join(
+        f"coalesce({c}, 99999.0) AS {c}" if c.startswith("pickup_to") else f"coalesce({c}, 99999) AS {c}"
+        for c in _SLOT_NAMES
+    )
+    + ", " + ", ".join(_CALENDAR_NAMES) + f" FROM ({DROP_INCOMPLETE})"
+)

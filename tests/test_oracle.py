@@ -31,6 +31,14 @@ CASES = [
     ("nearest_topk_ties", Q.nearest_topk_ties, R.NEAREST_TOPK_TIES),
     ("rank_pivot", Q.rank_pivot, R.RANK_PIVOT),
     ("accidents_within_radius", Q.accidents_within_radius, R.ACCIDENTS_WITHIN_RADIUS),
+    ("nearest_accidents_before_pickup", Q.nearest_accidents_before_pickup, R.NEAREST_ACCIDENTS_BEFORE_PICKUP),
+    ("approx_nearest_accident_features", Q.approx_nearest_accident_features, R.APPROX_NEAREST_ACCIDENT_FEATURES),
+    ("surrogate_key", Q.surrogate_key, R.SURROGATE_KEY),
+    ("normalize_headers", Q.normalize_headers, R.NORMALIZE_HEADERS),
+    ("ingest_file_summary", Q.ingest_file_summary, R.INGEST_FILE_SUMMARY),
+    ("drop_incomplete", Q.drop_incomplete, R.DROP_INCOMPLETE),
+    ("drop_incomplete_all_columns", Q.drop_incomplete_all_columns, R.DROP_INCOMPLETE_ALL_COLUMNS),
+    ("fill_sentinel", Q.fill_sentinel, R.FILL_SENTINEL),
 ]
 
 
