@@ -323,13 +323,18 @@ def accident_index(
     return open_site_index(accidents.sparkSession, path, k, payload=list(MEASURES), use_time=before_event, options=options)
 
 
-def nearest_accident_rows(trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS) -> DataFrame:
+def nearest_accident_rows(
+    trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS, index: SiteIndex | None = None
+) -> DataFrame:
     """Each trip's k nearest same-day accidents as rows, ``rank`` 1..k."""
     keyed = trips.withColumns(
         {"day": F.to_date("pickup_datetime"), "qlat": F.col("pickup_latitude"), "qlon": F.col("pickup_longitude")}
     )
     key = ["day", "qlat", "qlon"]
-    neighbours = nearest_sites(keyed.select(*key), _sites(accidents, False), k, workspace, payload=[])
+    if index is None:
+        neighbours = nearest_sites(keyed.select(*key), _sites(accidents, False), k, workspace, payload=list(MEASURES))
+    else:
+        neighbours = search_sites(keyed.select(*key), index, workspace)
     rows = neighbours.select(*key, F.explode("neighbours").alias("n"))
     return keyed.join(rows, key, "inner").select(
         "trip_id",
@@ -342,9 +347,11 @@ def nearest_accident_rows(trips: DataFrame, accidents: DataFrame, workspace: Wor
     )
 
 
-def rank_pivot(trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS) -> DataFrame:
+def rank_pivot(
+    trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS, index: SiteIndex | None = None
+) -> DataFrame:
     """Wide rows of shared-rank neighbours, only for trips with a candidate."""
-    feats = nearest_accident_features(trips, accidents, workspace, k=k, ties=True)
+    feats = nearest_accident_features(trips, accidents, workspace, k=k, ties=True, index=index)
     return feats.where(F.col("pickup_to_accident_1").isNotNull()).select("trip_id", *slot_columns(k=k))
 
 

@@ -14,9 +14,11 @@ from nearmiss.sources.workspace import Workspace
 FEATURE_TABLE_COLUMNS = ["trip_id", *TRIP_COLUMNS, *slot_columns(), *calendar_columns(), "label"]
 
 
-def neighbour_calendar_rows(trips: DataFrame, accidents: DataFrame, workspace: Workspace, ties: bool = False) -> DataFrame:
+def neighbour_calendar_rows(
+    trips: DataFrame, accidents: DataFrame, workspace: Workspace, ties: bool = False, index=None
+) -> DataFrame:
     """Nearest-accident columns plus the six calendar columns, one row per trip."""
-    feats = nearest_accident_features(trips, accidents, workspace, ties=ties)
+    feats = nearest_accident_features(trips, accidents, workspace, ties=ties, index=index)
     return prepare.with_calendar(feats)
 
 
@@ -35,6 +37,7 @@ def training_table(
     *,
     literal: bool = False,
     rate: float = prepare.SAMPLE_RATE,
+    index=None,
 ) -> DataFrame:
     """The model's training table, built from a sample of the trips.
 
@@ -48,7 +51,7 @@ def training_table(
       neighbours survive and the fill finds nothing to fill).
     """
     sampled = prepare.sample_trips(trips, rate)
-    rows = neighbour_calendar_rows(sampled, accidents, workspace, ties=literal)
+    rows = neighbour_calendar_rows(sampled, accidents, workspace, ties=literal, index=index)
     rows = prepare.with_label(rows).select(*FEATURE_TABLE_COLUMNS)
     if literal:
         rows = prepare.drop_incomplete(rows, None)

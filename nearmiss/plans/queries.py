@@ -204,13 +204,13 @@ def approx_nearest_accident_features(spark: SparkSession, source_dir: str) -> Da
 def nearest_topk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trip's 5 nearest same-day accidents as rows."""
     s = _src(spark, source_dir)
-    return N.nearest_accident_rows(s.trips(), s.accidents(), s.workspace)
+    return N.nearest_accident_rows(s.trips(), s.accidents(), s.workspace, index=s.accident_index())
 
 
 def rank_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared-rank neighbours as wide rows, for trips with any candidate."""
     s = _src(spark, source_dir)
-    return N.rank_pivot(s.trips(), s.accidents(), s.workspace)
+    return N.rank_pivot(s.trips(), s.accidents(), s.workspace, index=s.accident_index())
 
 
 def trip_neighbour_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,7 +229,7 @@ def accidents_within_radius(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _all_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    return FT.neighbour_calendar_rows(s.trips(), s.accidents(), s.workspace)
+    return FT.neighbour_calendar_rows(s.trips(), s.accidents(), s.workspace, index=s.accident_index())
 
 
 def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
