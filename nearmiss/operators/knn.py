@@ -292,7 +292,7 @@ def _search(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataF
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result.where(F.size("top") > 0).select(*key, _numbered("top").alias("neighbours"))
+    return result.where(F.size("top") > 0).select(*key, F.col("top").alias("neighbours"))
 
 
 def nearest_sites(
@@ -329,19 +329,6 @@ def _write_observed(df: DataFrame, path: str, *metrics: F.Column) -> list:
     return [values.get(f"m{i}") for i in range(len(metrics))]
 
 
-def _numbered(top: str) -> F.Column:
-    """Add ``slot`` (position) and ``rank`` (1 + entries strictly nearer) to
-    each entry of a sorted top-k array.  Every entry nearer than a kept entry
-    is itself kept, so both are exact within the array."""
-    arr = F.col(top)
-    return F.transform(
-        arr,
-        lambda x, i: x.withField("slot", (i + 1).cast("int")).withField(
-            "rank", (F.size(F.filter(arr, lambda y: y["dr"] < x["dr"])) + 1).cast("int")
-        ),
-    )
-
-
 def _empty_result(spark, key, payload, s: DataFrame) -> DataFrame:
     schema = "day date, qlat double, qlon double" + (", qtime timestamp_ntz" if "qtime" in key else "")
     fields = "dr: double, site_id: bigint, distance: double"
@@ -426,12 +413,25 @@ def _search_level(
     # pair is shuffled.
     part = ["day", "cy", "cx", "salt", "qid"]
     order = Window.partitionBy(*part).orderBy(F.col("dr").asc_nulls_last(), F.col("site_id").asc_nulls_last())
-    entry = F.struct(F.col("dr"), F.col("site_id"), F.col("distance"), *[F.col(c) for c in payload])
+    by_distance = Window.partitionBy(*part).orderBy(F.col("dr").asc_nulls_last())
+    # ``slot`` is the position by (distance, id); ``rank`` is 1 + the number of
+    # candidates strictly nearer.  Every strictly nearer candidate of a kept row
+    # is kept too, so ranking the kept rows is exact, and the rows are already
+    # sorted for it.
+    entry = F.struct(
+        F.col("dr"),
+        F.col("site_id"),
+        F.col("distance"),
+        *[F.col(c) for c in payload],
+        F.col("_n").cast("int").alias("slot"),
+        F.col("_rank").cast("int").alias("rank"),
+    )
     top = (
         joined.withColumn("distance", dist)
         .withColumn("dr", F.round("distance", 6))
         .withColumn("_n", F.row_number().over(order))
         .where(F.col("_n") <= k)
+        .withColumn("_rank", F.rank().over(by_distance))
         .groupBy(*part)
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("site_id").isNotNull(), entry))).alias("top"),
