@@ -52,8 +52,9 @@ class SearchOptions:
     average day (times k); ``factor`` the growth of the cell size per level;
     ``max_cell_deg`` the coarsest grid before the whole-day level;
     ``broadcast_rows`` the most site copies that may be broadcast (above it the
-    join shuffles on day and cell, with ``salt`` buckets per cell to spread
-    hot cells over several tasks); ``direct_max_sites`` the most (pruned) sites
+    join shuffles on day, cell and salt, each day getting as many salt
+    buckets as its open queries need and at least ``salt``, so hot days and
+    cells spread over several tasks); ``queries_per_task`` sizes partitions; ``direct_max_sites`` the most (pruned) sites
     a day may have for its queries to skip the grid and pair with the whole
     day at once, where a block could not be much smaller than the day anyway;
     ``pair_budget`` the most pairs the whole-day level may form for the queries
