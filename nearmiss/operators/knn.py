@@ -19,9 +19,17 @@ operator finds exactly the same neighbours while scoring only nearby pairs:
    including across the antimeridian), so a query whose k-th candidate is
    nearer than ``r_q`` is final.  The others move to the next, coarser level.
    The last level pairs the remaining queries with all sites of their day.
-
-Each level's outcome is written once to a scratch folder under the shared
-checkpoint directory, which cuts the lineage and keeps retries cheap.
+   Days with few sites go straight to that level (a block would be the whole
+   day anyway), and the grid stops early once the open queries times the
+   densest day's sites fit a pair budget.
+
+Each distinct query point carries a stored integer id; the join, the windowed
+top-k and the packing aggregate are all keyed on it, so the only exchange of a
+level is the one that distributes the queries.  Each level's outcome is
+written once to a scratch folder under the shared checkpoint directory, which
+cuts the lineage and keeps retries cheap; the counts that plan the next step
+are gathered during those writes.  The prepared sites (a :class:`SiteIndex`)
+can be stored once and searched many times.
 
 Ordering is by distance rounded to 6 decimals, then by site id, so results do
 not depend on the last bits of trigonometric functions.
