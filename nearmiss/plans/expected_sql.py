@@ -336,3 +336,35 @@ FILL_SENTINEL = (
     )
     + ", " + ", ".join(_CALENDAR_NAMES) + f" FROM ({DROP_INCOMPLETE})"
 )
+
+
+_REQUIRED = {
+    "yellow": ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
+               "dropoff_longitude", "dropoff_latitude", "trip_distance"],
+    "green": ["pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
+              "dropoff_longitude", "dropoff_latitude", "trip_distance"],
+    "collisions": ["date", "time", "latitude", "longitude", "number_of_persons_injured", "number_of_persons_killed"],
+}
+
+VALIDATE_FEED_LAYOUTS = f"""
+WITH names AS (
+  SELECT layout_id, name FROM ({NORMALIZE_HEADERS})
+),
+req AS (
+  {" UNION ALL ".join(f"SELECT '{feed}' AS feed, unnest({cols!r}::VARCHAR[]) AS r" for feed, cols in _REQUIRED.items())}
+),
+missing AS (
+  SELECT l.layout_id, list_sort(list(q.r)) AS m
+  FROM feed_layouts l JOIN req q ON l.feed = q.feed
+  WHERE NOT EXISTS (SELECT 1 FROM names n WHERE n.layout_id = l.layout_id AND n.name = q.r)
+  GROUP BY l.layout_id
+),
+dup AS (
+  SELECT layout_id, list_sort(list(name)) AS d
+  FROM (SELECT layout_id, name FROM names GROUP BY layout_id, name HAVING count(*) > 1)
+  GROUP BY layout_id
+)
+SELECT CAST(l.layout_id AS BIGINT) AS layout_id, l.feed,
+       coalesce(m.m, []::VARCHAR[]) AS missing, coalesce(d.d, []::VARCHAR[]) AS duplicated,
+       len(coalesce(m.m, []::VARCHAR[])) = 0 AND len(coalesce(d.d, []::VARCHAR[])) = 0 AS ok
+FROM feed_layouts l LEFT JOIN missing m ON l.layout_id = m.layout_id LEFT JOIN dup d ON l.layout_id = d.layout_id"""

@@ -18,6 +18,10 @@ def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _round_items(values, digits: int):
+    return [round(float(v), digits) if isinstance(v, (float, np.floating)) else v for v in values]
+
+
 def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -29,7 +33,7 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         elif s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
             out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(np.round(v, digits)) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = s.map(lambda v: tuple(_round_items(v, digits)) if isinstance(v, (list, np.ndarray)) else v)
     out = out.astype(object).where(out.notna(), None)
     return out
 

@@ -39,6 +39,7 @@ CASES = [
     ("drop_incomplete", Q.drop_incomplete, R.DROP_INCOMPLETE),
     ("drop_incomplete_all_columns", Q.drop_incomplete_all_columns, R.DROP_INCOMPLETE_ALL_COLUMNS),
     ("fill_sentinel", Q.fill_sentinel, R.FILL_SENTINEL),
+    ("validate_feed_layouts", Q.validate_feed_layouts, R.VALIDATE_FEED_LAYOUTS),
 ]
 
 
