@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -18,12 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises if the session has none."""
+    """The session's checkpoint directory.
+
+    A session without one gets a fresh local folder if it runs on this machine
+    only; on a cluster the setting is required, because executors and the
+    driver share no local disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nearmiss-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at shared storage "
@@ -39,6 +48,20 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def written(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write rows to a fresh folder under the checkpoint directory and read them back.
+
+    Cuts the lineage: later steps read the stored rows, also after executors
+    are lost. The folder is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/nearmiss/written/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Workspace:
     """A folder of staged Parquet tables plus fresh scratch folders.
 
