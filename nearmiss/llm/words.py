@@ -55,14 +55,6 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the bytes in each span ``[start, end)``; equal bytes have equal codes."""
-    up, down = _POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:-1], out=sums[1:])
-    return mix((sums[end] - sums[start]) * down[start])
-
-
 class Block:
     """The words of a run of rows.
 
@@ -90,13 +82,27 @@ class Block:
     def n_words(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[self.data] * _POWERS.upto(len(sums))[0][:-1], out=sums[1:])
+        return sums
+
+    def span_codes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit code of the bytes in each span ``[start, end)``; equal bytes have equal codes."""
+        return mix((self._sums[end] - self._sums[start]) * _POWERS.upto(len(self._sums))[1][start])
+
     @cached_property
     def code(self) -> np.ndarray:
-        return span_codes(self.data, self.start, self.end)
+        return self.span_codes(self.start, self.end)
+
+    def count(self, rows: np.ndarray) -> np.ndarray:
+        """How often each row number occurs in ``rows``."""
+        return np.bincount(rows, minlength=self.n_rows)
 
-    def per_row(self, values: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Sum ``values`` by the row numbers in ``at``."""
-        return np.bincount(at, weights=values, minlength=self.n_rows)
+    def row_of(self, at: np.ndarray) -> np.ndarray:
+        """Row of each byte position."""
+        return np.searchsorted(self.offsets, at, side="right") - 1
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and code of every run of ``size`` consecutive words of one row."""
