@@ -89,7 +89,7 @@ def find_secrets(documents: DataFrame, *, scope: int = 400) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
     ``n_hex``, ``base_sha256`` (of the spans of these three kinds), ``spans``
     (those and the linked weak parts, as ``kind:start:end`` sorted by start)
-    and ``n_linked``. Offsets count code points. A weak part is reported if a
+    ``n_linked`` and ``text_code`` (a hash of the text searched). Offsets count code points. A weak part is reported if a
     part that completes it begins at most ``scope`` code points away.
 
     A null text counts as empty. Repeated rows are searched one by one. Only
@@ -99,8 +99,10 @@ def find_secrets(documents: DataFrame, *, scope: int = 400) -> DataFrame:
     texts = texts.withColumn("long_run", F.col("text").rlike("[A-Za-z0-9+/]{24}"))
     found = [_found(F.col("text"), kind, *rule) for kind, rule in (STRONG | WEAK).items()]
     parts = F.flatten(F.array_compact(F.array(*found)))
-    numbered = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), parts.alias("parts"))
-    rows = numbered.select("doc_id", "row", F.explode_outer("parts").alias("part"))
+    numbered = texts.select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_code"), parts.alias("parts")
+    )
+    rows = numbered.select("doc_id", "row", "text_code", F.explode_outer("parts").alias("part"))
 
     near = Window.partitionBy("row").orderBy("part.start").rangeBetween(-scope, scope)
     kind = F.col("part.kind")
@@ -119,9 +121,43 @@ def find_secrets(documents: DataFrame, *, scope: int = 400) -> DataFrame:
         F.sha2(_listed(spans("base")).cast("binary"), 256).alias("base_sha256"),
         _listed(spans("reported")).alias("spans"),
         F.count(F.when(F.col("reported") & ~F.col("base"), 1)).alias("n_linked"),
+        F.first("text_code").alias("text_code"),
     ).drop("row")
 
 
+def redact_secrets(documents: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """Replace the spans that ``find_secrets`` found by ``mask``; rows and columns stay as they are.
+
+    ``n_chars``, if there is such a column, follows the new text. Overlapping
+    spans are masked once. Texts without secrets, also null ones, don't change.
+    """
+    spans = F.transform(
+        F.split("spans", ","),
+        lambda s: F.struct(*(F.split_part(s, F.lit(":"), F.lit(i)).cast("int").alias(n) for i, n in ((2, "start"), (3, "end")))),
+    )
+    marked = found.where("spans <> ''").select(
+        F.col("doc_id").alias("of_id"), F.col("text_code").alias("of_text"), spans.alias("masked_spans")
+    ).dropDuplicates(["of_id", "of_text"])
+
+    def step(state: Column, span: Column) -> Column:
+        between = F.substring("text", state["at"] + 1, span["start"] - state["at"])
+        cut = F.concat(state["out"], between, F.lit(mask))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= state["at"], cut).otherwise(state["out"]).alias("out"),
+        )
+
+    rest = lambda state: F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text")))
+    clean = F.aggregate("masked_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    joined = documents.join(
+        marked, F.equal_null("doc_id", "of_id") & (F.xxhash64("text") == F.col("of_text")), "left"
+    ).withColumn("text", F.when(F.col("masked_spans").isNotNull(), clean).otherwise(F.col("text")))
+    if "n_chars" in documents.columns:
+        length = F.length("text").cast(documents.schema["n_chars"].dataType)
+        joined = joined.withColumn("n_chars", F.when(F.col("masked_spans").isNotNull(), length).otherwise(F.col("n_chars")))
+    return joined.select(*documents.columns)
+
+
 def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credentials of the whole ``documents`` table, one row per document."""
     return find_secrets(spark.read.parquet(f"{source_dir}/documents.parquet"))
