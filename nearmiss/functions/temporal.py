@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accident dates: one or two digit month and day, four digit year, nothing else.
-MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # Accident times: hour 0-23 in one or two digits, ':', minute 00-59.
-HOUR_MINUTE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+HOUR_MINUTE = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

@@ -18,17 +18,19 @@ def _day_start(ts: str) -> F.Column:
     return F.to_date(F.col(ts)).cast("timestamp_ntz")
 
 
-def daily_volume(df: DataFrame, ts_col: str, id_col: str) -> DataFrame:
+def daily_volume(df: DataFrame, ts_col: str, id_col: str, unique: bool = False) -> DataFrame:
     """Distinct ids per calendar day of ``ts_col``; days without rows are absent.
 
     ``window_start`` is the day's midnight.  The distinct count is planned as
     a partial aggregate on (day, id) first, so a hot day is spread by id
-    before the final per-day count.
+    before the final per-day count.  ``unique`` says that no id occurs twice:
+    then rows are counted, and only one small count per day is shuffled.
     """
+    ids = F.count(id_col) if unique else F.count_distinct(id_col)
     return (
         df.where(F.col(ts_col).isNotNull())
         .groupBy(_day_start(ts_col).alias("window_start"))
-        .agg(F.count_distinct(id_col).alias("count_distinct"))
+        .agg(ids.alias("count_distinct"))
     )
 
 

@@ -4,21 +4,20 @@ Each constant is a DuckDB query over the raw feeds registered as views under
 their table names (``yellow_trips``, ``green_trips``, ``collisions``,
 ``feed_layouts``).  They spell out the result by brute force (every same-day
 pair is scored), which is fine for small test folders and is exactly what the
-Spark jobs must agree with.  Trip ids follow the same layout as
-:func:`nearmiss.sources.feeds.with_row_ids` for single-file feeds: feed number
-in the top bits, row position in the file below.
+Spark jobs must agree with.  Trip ids match those of feeds that Spark reads as
+one partition each: the feed's number above bit 33, the row's position below.
 """
 
 from __future__ import annotations
 
 TRIPS = """
 trips AS (
-  SELECT (0::BIGINT << 58) + (row_number() OVER () - 1) AS trip_id,
+  SELECT (0::BIGINT << 33) + (row_number() OVER () - 1) AS trip_id,
          tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
          pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, trip_distance
   FROM yellow_trips
   UNION ALL
-  SELECT (1::BIGINT << 58) + (row_number() OVER () - 1) AS trip_id,
+  SELECT (1::BIGINT << 33) + (row_number() OVER () - 1) AS trip_id,
          lpep_pickup_datetime, lpep_dropoff_datetime,
          pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, trip_distance
   FROM green_trips

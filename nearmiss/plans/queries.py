@@ -9,15 +9,17 @@ model) are staged once in the session's workspace and reused.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
-from nearmiss.operators import prepare, summary
+from nearmiss.operators import prepare, quality, summary
 from nearmiss.plans import features as FT
-from nearmiss.plans.job import DurationJob
+from nearmiss.plans.job import DurationJob, RunInfo
 from nearmiss.plans.tables import Sources
 from nearmiss.sources import feeds
 from nearmiss.sources.feeds import TRIP_COLUMNS
@@ -258,9 +260,8 @@ def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def index_categoricals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Categorical model inputs (at most 20 values) and their ordinal indices."""
-    rows = M.assemble(_model_rows(spark, source_dir))
-    fitted = M.fit_categories(rows)
-    return M.category_table(spark, fitted, M.feature_columns(_model_rows(spark, source_dir)))
+    rows = _model_rows(spark, source_dir)
+    return M.category_table(spark, M.fit_categories(M.assemble(rows)), M.feature_columns(rows))
 
 
 # -- volumes -----------------------------------------------------------------
@@ -268,7 +269,7 @@ def index_categoricals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_trip_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct trips per calendar day of pickup."""
-    return summary.daily_volume(_src(spark, source_dir).trips(), "pickup_datetime", "trip_id")
+    return summary.daily_volume(_src(spark, source_dir).trips(), "pickup_datetime", "trip_id", unique=True)
 
 
 def daily_accident_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions of the fitted pipeline and of its saved-and-loaded copy."""
-    return DurationJob(spark, source_dir).roundtrip()
+    return DurationJob(spark, source_dir, RunInfo(run_id=f"roundtrip-{uuid.uuid4().hex[:12]}")).roundtrip()
 
 
 def prediction_sink(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,6 +347,24 @@ def prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- data quality ------------------------------------------------------------
 
 
+def unique_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip rows without their copies, with the number of copies."""
+    s = _src(spark, source_dir)
+    return quality.unique_trips({"yellow": s.raw("yellow_trips"), "green": s.raw("green_trips")})
+
+
+def late_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that arrive after their pickup's month, and what they make stale."""
+    s = _src(spark, source_dir)
+    return quality.late_rows({"yellow": s.raw("yellow_trips"), "green": s.raw("green_trips")})
+
+
+def accident_hotspot_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents and nearby pickups per day and grid cell."""
+    s = _src(spark, source_dir)
+    return quality.hotspot_days(s.trips(), s.accidents())
+
+
 def feature_coverage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup month: trips, full and empty neighbour sets, mean nearest miles."""
     return summary.feature_coverage(nearest_accident_features(spark, source_dir))

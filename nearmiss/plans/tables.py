@@ -24,7 +24,7 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.workspace = workspace or Workspace(spark)
-        self.tag = source_tag(*[self.raw_path(t) for t in RAW_TABLES[:3]])
+        self.tag = source_tag(spark, *[self.raw_path(t) for t in RAW_TABLES[:3]])
 
     def raw_path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -46,15 +46,44 @@ class Sources:
         """Collisions, one row per report number, with the parsed date."""
         return self.workspace.stage(self.staged("accidents"), lambda: feeds.load_accidents(self.raw("collisions")))
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, trips_dir: str, accidents_dir: str) -> Sources:
+        """Tables loaded from folders of raw CSV files, matched by column name in each file."""
+        return _CsvSources(spark, trips_dir, accidents_dir)
+
     def bad_dates(self) -> DataFrame:
         """Side table of accidents whose date is missing or unreadable."""
         return self.workspace.stage(self.staged("bad-dates"), lambda: feeds.bad_dates(self.accidents()))
 
-    def accident_index(self, before_event: bool = False):
-        """The located accidents prepared for neighbour searches, stored once."""
+    def accident_index(self, before_event: bool = False, k: int = 5):
+        """The located accidents prepared for searches of k neighbours, stored once."""
         from nearmiss.operators.neighbors import accident_index
 
-        name = self.staged("accident-index-timed" if before_event else "accident-index")
+        name = self.staged(f"accident-index{'-timed' if before_event else ''}-k{k}")
         return accident_index(
-            self.accidents(), self.workspace, before_event=before_event, path=self.workspace.path("tables", name)
+            self.accidents(), self.workspace, k=k, before_event=before_event, path=self.workspace.path("tables", name)
+        )
+
+
+class _CsvSources(Sources):
+    def __init__(self, spark: SparkSession, trips_dir: str, accidents_dir: str):
+        super().__init__(spark, trips_dir)
+        self.folders = trips_dir, accidents_dir
+        self.tag = source_tag(spark, *self.folders)
+
+    def trips(self) -> DataFrame:
+        return self.workspace.stage(
+            self.staged("trips"),
+            lambda: feeds.with_row_ids(feeds.read_csv_by_name(self.spark, self.folders[0], feeds.conform_trips)).select(
+                "trip_id", *feeds.TRIP_COLUMNS
+            ),
+        )
+
+    def accidents(self) -> DataFrame:
+        columns = ["unique_key", *feeds.COLLISION_COLUMNS]
+        return self.workspace.stage(
+            self.staged("accidents"),
+            lambda: feeds.load_accidents(
+                feeds.read_csv_by_name(self.spark, self.folders[1], lambda rows: rows.select(*columns))
+            ),
         )

@@ -9,6 +9,11 @@ column into text or failing the job.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,60 +133,51 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Bit layout of generated trip ids: feed number, file number, row in file.
-_FEED_SHIFT = 58
-_FILE_SHIFT = 40
+def read_csv_by_name(
+    spark: SparkSession, folder: str, conformed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Every ``*.csv`` file of ``folder``, matched by column name in each file.
 
+    Files are grouped by their header line, so files with the columns in
+    another order or spelling are read with their own names. ``conformed``
+    brings each group, with normalised names, to the common columns. Columns
+    without a name are dropped; ``source_file`` is always the file's name.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+        "value",
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    parts = []
+    for group in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect():
+        raw = spark.read.option("header", True).csv([unquote(f) for f in group["files"]])
+        named = [c for c in raw.columns if not re.fullmatch(r"_c\d+", c) and normalize_name(c) != "source_file"]
+        rows = normalize_columns(raw.select(*named, F.col("_metadata.file_name").alias("source_file")))
+        parts.append(conformed(rows))
+    return reduce(DataFrame.unionByName, parts)
 
-def with_row_ids(df: DataFrame, feed_no: int, column: str = "trip_id") -> DataFrame:
-    """Add a 64-bit id from (feed number, file number, row index in the file).
 
-    The id depends only on where a row sits in its file, so it is the same on
-    every recomputation (a lost task rebuilds exactly the same ids), unique
-    across feeds and files, and never needs a shuffle or a global ordering.
-    Files are numbered in path order; up to 2^18 files per feed and 2^40 rows
-    per file.  Works for file scans that expose ``_metadata.row_index``
-    (Parquet).
+def with_row_ids(trips: DataFrame) -> DataFrame:
+    """Add a distinct 64-bit ``trip_id`` to every row.
+
+    The id numbers the partition and the row in it, which needs no shuffle and
+    has no limit on files. Store the result once, so that later jobs and
+    retried tasks read the same ids.
     """
-    if len(df.inputFiles()) <= 1:
-        files = []
-    else:
-        files = sorted(r[0] for r in df.select("_metadata.file_path").distinct().collect())
-    if len(files) >= 1 << (_FEED_SHIFT - _FILE_SHIFT):
-        raise ValueError(f"too many files in one feed: {len(files)}")
-    if len(files) <= 1:
-        file_no = F.lit(0).cast("long")
-    else:
-        numbering = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i).cast("long"))])
-        file_no = F.element_at(numbering, F.col("_metadata.file_path"))
-    rid = (
-        F.lit(feed_no).cast("long") * F.lit(1 << _FEED_SHIFT)
-        + file_no * F.lit(1 << _FILE_SHIFT)
-        + F.col("_metadata.row_index")
-    )
-    return df.withColumn(column, rid)
+    return trips.withColumn("trip_id", F.monotonically_increasing_id())
 
 
 def load_trips(feeds: list[DataFrame], keep: list[str] | None = None) -> DataFrame:
-    """One typed trips table from several Parquet feeds, with a 64-bit ``trip_id``.
+    """One typed trips table from several feeds, with a 64-bit ``trip_id``.
 
-    Each feed is numbered (its position in ``feeds``) and given row ids by
-    :func:`with_row_ids` straight off the scan, before any sample; then it is
-    normalised and conformed on its own, and the feeds are stacked by name.
-    Store the result (see :class:`~nearmiss.sources.workspace.Workspace`) so
-    downstream jobs read the same table.
+    Each feed is normalised and conformed on its own, the feeds are stacked by
+    name, and all rows get their ids before any sample is drawn.
     """
     keep = list(keep or [])
-    parts = []
-    for feed_no, feed in enumerate(feeds):
-        with_ids = with_row_ids(feed, feed_no, "__trip_id")
-        norm = normalize_columns(with_ids)
-        typed = conform_trips(norm, [*keep, "__trip_id"]).withColumnRenamed("__trip_id", "trip_id")
-        parts.append(typed.select("trip_id", *TRIP_COLUMNS, *keep))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked
+    typed = [conform_trips(normalize_columns(feed), keep) for feed in feeds]
+    return with_row_ids(reduce(DataFrame.unionByName, typed)).select("trip_id", *TRIP_COLUMNS, *keep)
 
 
 def load_accidents(collisions: DataFrame, key: str = "unique_key") -> DataFrame:

@@ -10,7 +10,6 @@ is ever written to a machine-local temporary folder by the library.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -132,18 +131,31 @@ class Workspace:
         fs.delete(jpath, True)
 
     def scratch(self, prefix: str) -> str:
-        """A new, unused folder path for one run's intermediates."""
-        return self.path("scratch", f"{prefix}-{uuid.uuid4().hex[:12]}")
-
-
-def source_tag(*paths: str) -> str:
-    """Short stable tag for a set of input paths, to key staged tables by source."""
-    h = hashlib.sha1()
-    for p in paths:
-        h.update(os.path.abspath(p).encode())
-        try:
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            pass
-    return h.hexdigest()[:12]
+        """A new, unused folder path for one run's intermediates.
+
+        It lies in a folder of this application, which goes when the application ends.
+        """
+        folder = self.path("scratch", self.spark.sparkContext.applicationId)
+        fs, jpath = self._fs(folder)
+        if not fs.exists(jpath):
+            fs.mkdirs(jpath)
+            fs.deleteOnExit(jpath)
+        return f"{folder}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def source_tag(spark: SparkSession, *paths: str) -> str:
+    """Short tag for the present state of some input paths, to key staged tables by source.
+
+    It covers each path's full name, size, number of files and time of change,
+    as the file system reports them, so changed data get a new tag on any store.
+    """
+    state = []
+    for path in paths:
+        jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        state.append(fs.makeQualified(jpath).toString())
+        if fs.exists(jpath):
+            summary = fs.getContentSummary(jpath)
+            changed = fs.getFileStatus(jpath).getModificationTime()
+            state.append(f"{summary.getLength()}:{summary.getFileCount()}:{changed}")
+    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:12]
