@@ -24,7 +24,8 @@ from nearmiss.llm.words import Block, blocks
 
 SEQUENCE_WORDS = 64
 PREFIX_BYTES = (4, 5, 6, 7, 8, 9)
-SLOTS = 1 << 18
+SLOT_BITS = 21
+SLOTS = 1 << SLOT_BITS
 
 #: Log-likelihood ratio above which a beginning counts as tied to toxic texts; chance reaches it once in two million.
 MIN_SURPRISE = 25.0
@@ -33,7 +34,7 @@ MIN_SURPRISE = 25.0
 def word_features(block: Block) -> np.ndarray:
     """For each word, a weight slot for each of its beginnings and for the whole word."""
     spans = [np.minimum(block.start + n, block.end) for n in PREFIX_BYTES] + [block.end]
-    return np.stack([(block.span_codes(block.start, e) >> np.uint64(46)).astype(np.int64) for e in spans], 1)
+    return np.stack([(block.span_codes(block.start, e) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for e in spans], 1)
 
 
 def sequences(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +105,8 @@ class ToxicTagger:
 def _toxic_words(features: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words of toxic texts with a beginning that occurs mostly in toxic texts."""
     counts = np.zeros((2, SLOTS))
-    for column in features.T:
-        pairs = np.unique(row * SLOTS + column)
-        np.add.at(counts, (toxic[pairs // SLOTS], pairs % SLOTS), 1)
+    pairs = np.unique(row[:, None] * SLOTS + features)
+    np.add.at(counts, (toxic[pairs // SLOTS], pairs % SLOTS), 1)
     expected = counts.sum(0) * (np.bincount(toxic, minlength=2) / len(toxic))[:, None]
     surprise = 2 * (counts * np.log(np.maximum(counts, 1e-9) / np.maximum(expected, 1e-9))).sum(0)
     marks = (surprise > MIN_SURPRISE) & (counts[1] > 2 * expected[1])
@@ -142,7 +142,7 @@ def fit_tagger(texts: pa.Table, steps: int = 25, rate: float = 0.5) -> ToxicTagg
             slope[: len(seen)] += np.bincount(column, weights=missing, minlength=len(seen))
         slope[len(seen)] = missing.sum()
         slope[len(seen) + 1 :] = (wanted - pairs).ravel()
-        slope -= 0.05 * weights
+        slope[: len(seen)] -= weights[: len(seen)]
         past += slope**2
         weights += rate * slope / np.sqrt(past)
     tagger.slots[seen] = weights[: len(seen)]
