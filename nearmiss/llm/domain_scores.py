@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearmiss.llm.words import Block, blocks
+from nearmiss.sources.workspace import written
 
 
 def _tally(keys: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,10 +118,14 @@ def domain_scores(
     vocabulary: int = 50_000,
     pairs: int = 500_000,
     trust: float = 0.7,
+    target_documents: int = 50_000,
 ) -> DataFrame:
     """Score every document by the difference of its losses under a target and a background model.
 
-    ``target_ids`` names the documents of the target domain by ``doc_id``.
+    ``target_ids`` names the documents of the target domain by ``doc_id``. The
+    target model learns from ``target_documents`` of them at most, picked by a
+    hash, so that their ids can go to every task. The background model counts
+    every document.
     Returns one row per document: ``doc_id``, ``n_words``, ``target_loss``,
     ``background_loss`` (nats per word) and ``difference``.
 
@@ -128,7 +133,9 @@ def domain_scores(
     documents the target model is flat. Repeated rows are counted and scored
     each. Other columns are not read.
     """
-    marks = target_ids.select("doc_id", F.lit(True).alias("is_target")).where("doc_id is not null").distinct()
+    chosen = target_ids.select("doc_id").where("doc_id is not null").distinct()
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents)
+    marks = F.broadcast(written(chosen.withColumn("is_target", F.lit(True)), "target-ids"))
     texts = documents.select("doc_id", "text").join(marks, "doc_id", "left")
     texts = texts.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     models = documents.sparkSession.sparkContext.broadcast(
