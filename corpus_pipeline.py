@@ -19,15 +19,16 @@ from nearmiss.llm.source_mix import mix_sources
 from nearmiss.sources.workspace import written
 
 
-def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+def _without(documents: DataFrame, rejected: DataFrame, *, share_of_all: bool = False) -> DataFrame:
     """The documents whose id is not among the rejected rows.
 
     The ids are stored first, so that Spark knows their size when it chooses
     between sending them to all tasks and shuffling the documents.
+    ``share_of_all`` says that a good part of all documents goes, so the ids
+    grow with the corpus and are always shuffled.
     """
-    return documents.join(written(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(
-        *documents.columns
-    )
+    ids = written(rejected.select("doc_id").distinct(), "rejected")
+    return documents.join(ids.hint("merge") if share_of_all else ids, "doc_id", "left_anti").select(*documents.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def balance_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics take up their target shares."""
-    return _without(docs, mix_sources(docs).where("not kept"))
+    return _without(docs, mix_sources(docs).where("not kept"), share_of_all=True)
 
 
 STAGES = [
