@@ -116,7 +116,7 @@ def _toxic_words(features: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np
 def fit_tagger(texts: pa.Table, steps: int = 25, rate: float = 0.5) -> ToxicTagger:
     """Fit the field by gradient steps on its likelihood, and the document score on texts it has not seen."""
     tagger = ToxicTagger()
-    halves = [texts.take(list(range(k, len(texts), 2))) for k in (0, 1)]
+    halves = [texts.take(pa.array(np.arange(k, len(texts), 2))) for k in (0, 1)]
     label, unseen_label = (np.array(h["label"].to_pylist(), np.int64) for h in halves)
     if not (0 < label.sum() < len(label) and 0 < unseen_label.sum() < len(unseen_label)):
         return tagger
