@@ -137,7 +137,8 @@ def repeated_tokens(tokens: np.ndarray, page: np.ndarray, length: int) -> np.nda
 
 def _unique_text(length: int, covered: float):
     def run(pages: pd.DataFrame) -> pd.DataFrame:
-        blocks = [(i, b, b.split()) for i, found in enumerate(pages["blocks"]) for b in found]
+        copy_of, distinct = pd.factorize(pages["blocks"].map("\n".join))
+        blocks = [(i, b, b.split()) for i, page in enumerate(distinct) for b in page.split("\n")]
         words = [w for _, _, ws in blocks for w in ws]
         sizes = np.array([len(ws) for _, _, ws in blocks], np.int64)
         page = np.repeat(np.array([i for i, _, _ in blocks], np.int64), sizes)
@@ -145,11 +146,11 @@ def _unique_text(length: int, covered: float):
         ends = np.cumsum(sizes)
         sums = np.concatenate([[0], np.cumsum(shared)])
         share = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
-        texts: list[list[str]] = [[] for _ in range(len(pages))]
+        texts: list[list[str]] = [[] for _ in range(len(distinct))]
         for (i, block, _), part in zip(blocks, share, strict=True):
             if part < covered:
                 texts[i].append(block)
-        return pages[["page_id", "url"]].assign(text=["\n".join(t) for t in texts])
+        return pages[["page_id", "url"]].assign(text=["\n".join(texts[i]) for i in copy_of])
 
     return run
 
@@ -175,8 +176,9 @@ def page_texts(
     ``covered`` of it. Hosts of over ``group_pages`` such pages are compared
     in random groups of about that size, where anything common still repeats.
 
-    Null and empty pages give an empty text. Repeated rows of a marked page
-    give equal texts. Pages without a host are compared with each other.
+    Null and empty pages give an empty text. Pages with equal blocks count as
+    one, so copies of a page don't mark each other as boilerplate. Pages
+    without a host are compared with each other.
     Columns other than ``page_id``, ``url`` and ``html`` are not read.
     """
     texts = pages.select("page_id", "url", "html").withColumn(

@@ -28,6 +28,13 @@ def test_shared_runs_go_from_unmarked_pages(spark):
     assert got[12].text == got[13].text == ""
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    text = "one page that was fetched three times and has nothing in common with others"
+    rows = [(i, "http://h.example/a", f"<div>{text}</div>") for i in (1, 1, 2)] + [(None, "http://h.example/b", "<div></div>")]
+    got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == ["", text, text, text]
+
+
 def test_repeated_tokens_equal_a_plain_search():
     rng = np.random.default_rng(0)
     for _ in range(30):
