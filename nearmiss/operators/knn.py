@@ -66,7 +66,9 @@ class SearchOptions:
     a day may have for its queries to skip the grid and pair with the whole
     day at once, where a block could not be much smaller than the day anyway;
     ``pair_budget`` the most pairs the whole-day level may form for the queries
-    still open after a grid level (below it the remaining levels are skipped).
+    still open after a grid level (below it the remaining levels are skipped);
+    ``rows_per_copy`` the rows at one query point that may share a copy of its
+    result when they are joined back.
     """
 
     target_per_block: float = 6.0
@@ -79,6 +81,7 @@ class SearchOptions:
     queries_per_task: int = 100_000
     direct_max_sites: int = 64
     pair_budget: int = 20_000_000
+    rows_per_copy: int = 500_000
 
 
 def _query_key(use_time: bool) -> list[str]:
@@ -231,7 +234,8 @@ def search_sites(queries: DataFrame, index: SiteIndex, workspace: Workspace) ->
     Rows with a null day or a null/NaN coordinate are not searched.
 
     Returns one row per query point with at least one candidate: the query
-    key and ``neighbours``, an array of at most k structs sorted by rounded
+    key, ``copies`` (over how many tasks the point's rows should be spread when
+    they are joined back) and ``neighbours``, an array of at most k structs sorted by rounded
     distance then site id, each with ``dr`` (distance rounded to 6 decimals),
     ``site_id``, ``distance``, the payload, ``slot`` (1..k) and ``rank``
     (1 + number of candidates strictly nearer after rounding).
@@ -253,7 +257,9 @@ def _search(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataF
         q_all = q_all.where(F.col("qtime").isNotNull())
     # Each distinct query point gets a stored 64-bit ``qid``: windows and
     # aggregates key on it, never on the (float) coordinates.
-    distinct = q_all.select(*key).distinct().withColumn("qid", F.monotonically_increasing_id())
+    copies = F.ceil(F.count(F.lit(1)) / F.lit(opts.rows_per_copy)).cast("int").alias("copies")
+    distinct = q_all.groupBy(*key).agg(copies).withColumn("qid", F.monotonically_increasing_id())
+    key = [*key, "copies"]
     n_queries = _write_observed(distinct, f"{run}/queries", F.count(F.lit(1)))[0]
     q_all = spark.read.parquet(f"{run}/queries")
     n_parts = task_count(spark, n_queries, opts.queries_per_task)
@@ -344,7 +350,7 @@ def _empty_result(spark, key, payload, s: DataFrame) -> DataFrame:
     for p in payload:
         fields += f", {p}: {dict(s.dtypes)[p]}"
     fields += ", slot: int, rank: int"
-    return spark.createDataFrame([], schema + f", neighbours array<struct<{fields}>>")
+    return spark.createDataFrame([], schema + f", copies int, neighbours array<struct<{fields}>>")
 
 
 def _search_level(

@@ -246,6 +246,27 @@ def _pivot(neighbours: DataFrame, key: list[str], prefix: str, k: int, ties: boo
     return rows.select(*key, *cols)
 
 
+def _join_points(trips: DataFrame, results: DataFrame, key: list[str], how: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Join trips to the stored result of their point, with busy points spread over tasks.
+
+    A taxi stand can hold a large part of all trips. ``results`` says in
+    ``copies`` how many tasks the trips of a point need; its row is copied as
+    often, and each trip meets one copy. Trips without a usable point match
+    nothing and are spread evenly.
+    """
+    busy = results.where("copies > 1").select(*key, "copies").distinct()
+    n_busy = busy.count()
+    share = F.lit(0)
+    if n_busy:
+        trips = trips.join(F.broadcast(busy) if n_busy <= broadcast_rows else busy, key, "left")
+        share = F.pmod(F.xxhash64("trip_id"), F.coalesce("copies", F.lit(1))).cast("int")
+        results = results.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    else:
+        results = results.withColumn("_share", F.lit(0))
+    trips = trips.withColumn("_share", F.when(usable_point(key[1], key[2]), share).otherwise(F.hash("trip_id")))
+    return trips.drop("copies").join(results.drop("copies"), [*key, "_share"], how)
+
+
 def nearest_accident_features(
     trips: DataFrame,
     accidents: DataFrame,
@@ -295,9 +316,9 @@ def nearest_accident_features(
         )
     else:
         neighbours = search_sites(keyed.select(*key), index, workspace)
-    wide = _pivot(neighbours, key, prefix, k, ties, with_ids)
+    wide = _pivot(neighbours, [*key, "copies"], prefix, k, ties, with_ids)
     cols = ["trip_id", *TRIP_COLUMNS, *slot_columns(prefix, k, with_ids)]
-    return keyed.join(wide, key, "left").select(*cols)
+    return _join_points(keyed, wide, key, "left").select(*cols)
 
 
 def accident_index(
@@ -335,8 +356,8 @@ def nearest_accident_rows(
         neighbours = nearest_sites(keyed.select(*key), _sites(accidents, False), k, workspace, payload=list(MEASURES))
     else:
         neighbours = search_sites(keyed.select(*key), index, workspace)
-    rows = neighbours.select(*key, F.explode("neighbours").alias("n"))
-    return keyed.join(rows, key, "inner").select(
+    rows = neighbours.select(*key, "copies", F.explode("neighbours").alias("n"))
+    return _join_points(keyed, rows, key, "inner").select(
         "trip_id",
         "pickup_datetime",
         "pickup_latitude",
@@ -366,6 +387,23 @@ def neighbour_counts(features: DataFrame, k: int = NEIGHBOURS, prefix: str = "pi
     )
 
 
+#: Cell width of rows that reach a pole: wide enough for one column.
+_WHOLE_ROW = 1e9
+
+
+def _cell_width(row: F.Column, cell_lat: float) -> F.Column:
+    """Degrees of longitude that a circle of radius ``cell_lat`` degrees spans to either side.
+
+    Taken at the most poleward latitude of the row, ``row`` being latitude
+    divided by ``cell_lat`` and rounded down.
+    """
+    poleward = F.greatest(F.abs(row), F.abs(row + 1)) * cell_lat
+    reach = math.sin(math.radians(min(cell_lat, 90.0))) / F.cos(F.radians(poleward))
+    narrow = (poleward + cell_lat < 90.0) & (reach < 1.0)
+    width = F.degrees(F.asin(F.when(narrow, reach))) * 1.0001
+    return F.when(width < 90.0, width).otherwise(_WHOLE_ROW)
+
+
 def accidents_within_radius(
     trips: DataFrame,
     accidents: DataFrame,
@@ -380,45 +418,40 @@ def accidents_within_radius(
 
     Accidents are first summed per day and exact point, then copied to a 3x3
     block of cells at least ``radius`` wide, and each distinct pickup point is
-    joined to its own cell only; no pair beyond the block is formed.
+    joined to its own cell only; no pair beyond the block is formed. Every row
+    of cells has its own width in longitude, so points near a pole widen only
+    their own rows.
     """
     cell_lat = radius / MILES_PER_DEGREE * 1.0001
-    a = located_accidents(accidents)
-    points = a.groupBy(F.to_date("accident_timestamp").alias("day"), F.col("latitude").alias("slat"), F.col("longitude").alias("slon")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("number_of_persons_injured").alias("inj"),
-        F.sum("number_of_persons_killed").alias("kil"),
+    points = (
+        located_accidents(accidents)
+        .groupBy(F.to_date("accident_timestamp").alias("day"), F.col("latitude").alias("slat"), F.col("longitude").alias("slon"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("number_of_persons_injured").alias("inj"),
+            F.sum("number_of_persons_killed").alias("kil"),
+        )
     )
-    # Longitude cells wide enough at the most poleward accident of the data,
-    # plus one cell: a query farther poleward than that has no accident
-    # within the radius at all.
-    max_abs_lat = a.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
-    cos_max = max(math.cos(math.radians(min(max_abs_lat + cell_lat, 89.999))), 1e-6)
-    cell_lon = cell_lat / cos_max
-    if 3 * cell_lon >= 360.0:
-        # Three columns would wrap the globe: use one column for everything.
-        cell_lon = 1e9
-    else:
-        # Accidents within two cells of the antimeridian also get a copy
-        # shifted by 360 degrees, so trips on the other side find them; the
-        # distance is periodic in longitude, so the copy measures the same.
-        # A copy lies at least three columns from its original, so no block
-        # holds both.
-        near_edge = F.abs(F.col("slon")) > F.lit(180.0 - 2 * cell_lon)
-        shifted = points.where(near_edge).withColumn("slon", F.col("slon") - F.signum("slon") * F.lit(360.0))
-        points = points.unionByName(shifted)
+    width = _cell_width(F.col("cy"), cell_lat)
+    lon = F.pmod(F.col("slon") + 180.0, F.lit(360.0))
+    # Accidents near the antimeridian also get a copy on its other side. It
+    # lies at least three columns from the original, so no block holds both.
+    other_side = F.when(lon < 2 * width, lon + 360.0).when(lon > 360.0 - 2 * width, lon - 360.0)
+    sides = F.when((width < _WHOLE_ROW) & other_side.isNotNull(), F.array(lon, other_side)).otherwise(F.array(lon))
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     sx = (
-        points.withColumns({"cy0": F.floor(F.col("slat") / cell_lat), "cx0": F.floor(F.col("slon") / cell_lon)})
-        .withColumn("dy", F.explode(offsets))
+        points.withColumn("dy", F.explode(offsets))
+        .withColumn("cy", F.floor(F.col("slat") / cell_lat) + F.col("dy"))
+        .withColumn("side", F.explode(sides))
         .withColumn("dx", F.explode(offsets))
-        .select("day", (F.col("cy0") + F.col("dy")).alias("cy"), (F.col("cx0") + F.col("dx")).alias("cx"), "slat", "slon", "n", "inj", "kil")
+        .select("day", "cy", (F.floor(F.col("side") / width) + F.col("dx")).alias("cx"), "slat", "slon", "n", "inj", "kil")
     )
     q = (
         trips.select(F.to_date("pickup_datetime").alias("day"), F.col("pickup_latitude").alias("qlat"), F.col("pickup_longitude").alias("qlon"))
         .where(F.col("day").isNotNull() & usable_point("qlat", "qlon"))
         .distinct()
-        .withColumns({"cy": F.floor(F.col("qlat") / cell_lat), "cx": F.floor(F.col("qlon") / cell_lon)})
+        .withColumn("cy", F.floor(F.col("qlat") / cell_lat))
+        .withColumn("cx", F.floor(F.pmod(F.col("qlon") + 180.0, F.lit(360.0)) / width))
     )
     n_points = points.count()
     if n_points * 9 <= broadcast_rows:

@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
@@ -37,20 +38,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def day_salts(keys, day_col: str, rows_per_task: int, max_salts: int = 4096):
+def day_salts(keys: DataFrame, day_col: str, rows_per_task: int) -> DataFrame:
     """Per day, how many salt buckets its rows need: ``ceil(rows / rows_per_task)``.
 
     One row per calendar day, so the table is small by construction and can
     be broadcast.  A hot day (even a third of all rows) is spread over as many
     tasks as its size needs, while ordinary days keep a single bucket.
     """
-    from pyspark.sql import functions as F
-
-    return keys.groupBy(F.col(day_col).alias("_salt_day")).agg(
-        F.least(
-            F.lit(max_salts).cast("long"),
-            F.greatest(F.lit(1).cast("long"), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task))),
-        )
-        .cast("int")
-        .alias("_salts")
-    )
+    buckets = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int")
+    return keys.groupBy(F.col(day_col).alias("_salt_day")).agg(buckets.alias("_salts"))

@@ -279,6 +279,19 @@ def test_radius_counts_same_through_shuffle(spark):
     assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
+def test_busy_points_are_spread_without_changing_results(spark, workspace):
+    trips, accidents = _random_case(spark, seed=23)
+    stand = trips.limit(1)
+    more = spark.range(10_000, 10_040).withColumnRenamed("id", "trip_id")
+    trips = trips.unionByName(stand.drop("trip_id").crossJoin(more))
+    one = N.nearest_accident_features(trips, accidents, workspace, with_ids=True)
+    spread = N.nearest_accident_features(
+        trips, accidents, workspace, with_ids=True, options=SearchOptions(rows_per_copy=1)
+    )
+    assert one.count() == spread.count() == trips.count()
+    assert one.exceptAll(spread).count() == 0
+
+
 def test_stored_index_gives_same_features(spark, tiny, workspace):
     from nearmiss.plans import queries as Q
     from nearmiss.plans.tables import Sources
