@@ -264,33 +264,29 @@ def _search(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataF
     q_all = spark.read.parquet(f"{run}/queries")
     n_parts = task_count(spark, n_queries, opts.queries_per_task)
 
-    s = spark.read.parquet(index.path).drop("n_day")
-    cell_cols = ["base_deg", "stretch"]
+    # Days with few sites (fewer than k, or no more than ``direct_max_sites``)
+    # are a single cell; only dense days are cut by the grid.
+    s = spark.read.parquet(index.path).withColumn("whole_day", ~_grid_day(k, opts))
+    cell_cols = ["base_deg", "stretch", "whole_day"]
     # One row per calendar day that has sites: small by construction.
-    days = spark.read.parquet(index.path).select("day", "n_day", *cell_cols).dropDuplicates(["day"])
-    q = q_all.join(F.broadcast(days), "day")
+    days = s.select("day", *cell_cols).dropDuplicates(["day"])
+    pending = q_all.join(F.broadcast(days), "day")
 
     broadcast = index.n_sites * 9 <= opts.broadcast_rows
     level_outputs = []
-    # Days with few sites (fewer than k, or no more than ``direct_max_sites``)
-    # go straight to the whole-day level; only dense days use the grid.
-    grid_day = _grid_day(k, opts)
-    pending = q.where(grid_day).select("qid", *key, *cell_cols)
-    sparse = q.where(~grid_day).select("qid", *key, *cell_cols)
-
     smallest_base = index.smallest_grid_base
-    level = 0
+    level, unresolved = 0, n_queries
     while smallest_base is not None and smallest_base * opts.factor**level <= opts.max_cell_deg:
         out_path = f"{run}/level={level}"
         cell_lat = F.col("base_deg") * F.lit(opts.factor**level)
-        found = _search_level(pending, s, k, key, payload, cell_lat, broadcast, opts, n_parts, final=False)
+        found = _search_level(pending, s, k, key, payload, cell_lat, broadcast, opts, n_parts)
         unresolved = _write_observed(found, out_path, F.count(F.when(~F.col("resolved"), 1)))[0]
         level_outputs.append(out_path)
         pending = (
             spark.read.parquet(out_path)
             .where(~F.col("resolved"))
             .select("qid", *key)
-            .join(F.broadcast(days.select("day", *cell_cols)), "day")
+            .join(F.broadcast(days), "day")
         )
         level += 1
         # Few open queries: pairing them with their whole day is cheaper
@@ -298,10 +294,10 @@ def _search(queries: DataFrame, index: SiteIndex, workspace: Workspace) -> DataF
         if unresolved * (index.densest_day or 0) <= opts.pair_budget:
             break
 
-    remaining = pending.unionByName(sparse)
-    out_path = f"{run}/level=final"
-    _search_level(remaining, s, k, key, payload, None, broadcast, opts, n_parts, final=True).write.parquet(out_path)
-    level_outputs.append(out_path)
+    if unresolved or not level_outputs:
+        out_path = f"{run}/level=final"
+        _search_level(pending, s, k, key, payload, None, broadcast, opts, n_parts).write.parquet(out_path)
+        level_outputs.append(out_path)
 
     parts = [spark.read.parquet(p).where(F.col("resolved")).select(*key, "top") for p in level_outputs]
     result = parts[0]
@@ -363,32 +359,35 @@ def _search_level(
     broadcast: bool,
     opts: SearchOptions,
     n_parts: int,
-    final: bool,
 ) -> DataFrame:
-    """Pair pending queries with the sites of their 3x3 block (or whole day),
-    keep the k best per query and decide which queries are final."""
+    """Pair pending queries with the sites of their 3x3 block, keep the k best
+    per query and decide which queries are final.  Queries of a ``whole_day``,
+    or all without ``cell_lat``, meet every site of their day."""
     use_time = "qtime" in key
-    if final:
-        q = pending.withColumn("cy", F.lit(0).cast("long")).withColumn("cx", F.lit(0).cast("long"))
-        q = q.withColumn("r_q", F.lit(float("inf")))
-        sx = sites.withColumn("cy", F.lit(0).cast("long")).withColumn("cx", F.lit(0).cast("long"))
-    else:
-        cl = cell_lat
-        cw = cell_lat * F.col("stretch")
-        q = pending.withColumns(
+    if cell_lat is None:
+        pending, sites = (df.withColumn("whole_day", F.lit(True)) for df in (pending, sites))
+        cell_lat = F.lit(1.0)
+    whole, first = F.col("whole_day"), F.lit(0).cast("long")
+    cl = cell_lat
+    cw = cell_lat * F.col("stretch")
+    q = pending.withColumns(
+        {
+            "cy": F.when(whole, first).otherwise(F.floor(F.col("qlat") / cl)),
+            "cx": F.when(whole, first).otherwise(F.floor(F.col("qlon") / cw)),
+            "r_q": F.when(whole, F.lit(float("inf"))).otherwise(_proof_radius(cl, cw)),
+        }
+    )
+    offsets = F.when(whole, F.array(F.lit(0))).otherwise(F.array(*[F.lit(d) for d in (-1, 0, 1)]))
+    sx = (
+        sites.withColumn("dy", F.explode(offsets))
+        .withColumn("dx", F.explode(offsets))
+        .withColumns(
             {
-                "cy": F.floor(F.col("qlat") / cl),
-                "cx": F.floor(F.col("qlon") / cw),
-                "r_q": _proof_radius(cl, cw),
+                "cy": F.when(whole, first).otherwise(F.floor(F.col("slat") / cl) + F.col("dy")),
+                "cx": F.when(whole, first).otherwise(F.floor(F.col("slon") / cw) + F.col("dx")),
             }
         )
-        offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-        sx = (
-            sites.withColumns({"cy0": F.floor(F.col("slat") / cl), "cx0": F.floor(F.col("slon") / cw)})
-            .withColumn("dy", F.explode(offsets))
-            .withColumn("dx", F.explode(offsets))
-            .withColumns({"cy": F.col("cy0") + F.col("dy"), "cx": F.col("cx0") + F.col("dx")})
-        )
+    )
     site_cols = ["slat", "slon", "site_id", *(["stime"] if use_time else []), *payload]
     sx = sx.select("day", "cy", "cx", *site_cols)
     q = q.select("qid", *key, "cy", "cx", "r_q")
@@ -453,9 +452,7 @@ def _search_level(
             *[F.max(c).alias(c) for c in [*key[1:], "r_q"]],
         )
     )
-    if final:
-        resolved = F.lit(True)
-    else:
-        kth = F.try_element_at(F.col("top"), F.lit(k))["dr"]
-        resolved = (F.size("top") >= k) & (kth + F.lit(_MARGIN_MILES) < F.col("r_q") * F.lit(1.0 - 1e-9))
+    kth = F.try_element_at(F.col("top"), F.lit(k))["dr"]
+    proven = (F.size("top") >= k) & (kth + F.lit(_MARGIN_MILES) < F.col("r_q") * F.lit(1.0 - 1e-9))
+    resolved = (F.col("r_q") == F.lit(float("inf"))) | proven
     return top.select("qid", *key, resolved.alias("resolved"), "top")

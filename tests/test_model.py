@@ -50,6 +50,12 @@ def test_prediction_files_round_trip(job):
     assert back.exceptAll(scored).count() == 0 and scored.exceptAll(back).count() == 0
 
 
+def test_preview_shows_the_first_test_rows(job):
+    shown = job.preview(5).collect()
+    assert [r.trip_id for r in shown] == sorted(r.trip_id for r in job.test_rows().collect())[:5]
+    assert all(len(r.features) == 26 and r.prediction is not None for r in shown)
+
+
 def test_category_detection(spark):
     rows = [(float([-1, 0, 3][i % 3]), float(i % 20), float(i % 21), 1.0) for i in range(420)]
     df = spark.createDataFrame(rows, "a double, b double, c double, label double")
