@@ -19,8 +19,8 @@ operator finds exactly the same neighbours while scoring only nearby pairs:
    including across the antimeridian), so a query whose k-th candidate is
    nearer than ``r_q`` is final.  The others move to the next, coarser level.
    The last level pairs the remaining queries with all sites of their day.
-   Days with few sites go straight to that level (a block would be the whole
-   day anyway), and the grid stops early once the open queries times the
+   Days with few sites are a single cell on the first level (a block would be
+   the whole day anyway), and the grid stops early once the open queries times the
    densest day's sites fit a pair budget.
 
 Each distinct query point carries a stored integer id; the join, the windowed
