@@ -1,6 +1,8 @@
 """Texts and labels in these tests are made up; "grub" and "sludge" stand in for insults."""
 
+import math
 import random
+from collections import Counter
 
 from nearmiss.llm.compression_quality import compression_quality
 from nearmiss.llm.domain_scores import domain_scores
@@ -63,6 +65,42 @@ def test_domain_scores_favour_the_target(spark):
     assert domain_scores(empty(spark), target).count() == 0
 
 
+def test_domain_scores_equal_a_plain_count(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randrange(40)) for _ in range(60)] + [None, "one"]
+    target = spark.createDataFrame([(i,) for i in range(0, 62, 3)], "doc_id long")
+    words = [(t or "").split() for t in texts]
+    count = lambda ids: Counter(k for i in ids for k in (*words[i], *zip(words[i], words[i][1:])))
+    distinct = len({w for ws in words for w in ws})
+
+    def loss(i, ids):
+        seen = count(set(ids) - {i})
+        total, losses = sum(n for k, n in seen.items() if isinstance(k, str)), []
+        for before, word in zip([None, *words[i]], words[i]):
+            chance = (seen[word] + 0.5) / (total + 0.5 * distinct)
+            if before:
+                chance = 0.7 * seen[before, word] / max(seen[before], 1) + 0.3 * chance
+            losses.append(-math.log(chance))
+        return sum(losses) / len(losses)
+
+    for size in (1_000, 1_000_000):
+        rows = domain_scores(documents(spark, texts), target, chunk_bytes=size).collect()
+        assert sorted(r.doc_id for r in rows) == list(range(62))
+        for r in rows:
+            assert r.n_words == len(words[r.doc_id])
+            if r.n_words:
+                assert math.isclose(r.target_loss, loss(r.doc_id, range(0, 62, 3)), rel_tol=1e-9)
+                assert math.isclose(r.background_loss, loss(r.doc_id, range(62)), rel_tol=1e-9)
+
+
+def test_domain_scores_know_every_word(spark):
+    docs = spark.range(180_000).selectExpr("id as doc_id", "concat('w', id % 60000) as text")
+    target = spark.range(0, 60_000, 2).toDF("doc_id")
+    rows = domain_scores(docs, target).where("doc_id >= 60000").collect()
+    even, odd = ([r.difference for r in rows if r.doc_id % 2 == k] for k in (0, 1))
+    assert max(even) < min(odd)
+
+
 def test_source_mix_meets_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 40), "en" if i % 4 else None, "big" if i % 10 else "small") for i in range(2000)]
