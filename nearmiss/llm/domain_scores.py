@@ -152,12 +152,12 @@ def _scored(trust: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def domain_scores(
-    documents: DataFrame, target_ids: DataFrame, *, trust: float = 0.7, target_documents: int = 50_000, chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame, target_ids: DataFrame, *, trust: float = 0.7, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Score every document by the difference of its losses under a target and a background model.
 
     ``target_ids`` names the documents of the target domain by ``doc_id``. The
-    target model counts up to ``target_documents`` of them, the background model every document. A
+    target model counts all of them, the background model every document. A
     document is scored by the counts of the others: else the rare words of a
     target document would be typical of the target by their own count.
     ``chunk_bytes`` is about how much text a task holds at once; scores don't
@@ -172,7 +172,6 @@ def domain_scores(
     size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks = size // chunk_bytes + 1
     marks = target_ids.select("doc_id").where("doc_id is not null").distinct()
-    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_documents)
     rows = documents.select("doc_id", "text", F.lit(False).alias("is_mark")).union(
         marks.select("doc_id", F.lit(None).cast("string"), F.lit(True))
     )

@@ -101,6 +101,11 @@ def test_domain_scores_know_every_word(spark):
     assert max(even) < min(odd)
 
 
+def test_domain_scores_count_every_target_document(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('w', id % 7, ' v', id % 11) as text")
+    assert all(abs(r.difference) < 1e-12 for r in domain_scores(docs, docs).collect())
+
+
 def test_source_mix_meets_its_targets(spark):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 40), "en" if i % 4 else None, "big" if i % 10 else "small") for i in range(2000)]
