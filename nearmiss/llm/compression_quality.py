@@ -21,13 +21,6 @@ from pyspark.sql import functions as F
 from nearmiss.llm.labelled import fit_logistic, fold, probability, training_texts
 
 PIECE_BYTES = 4_000
-DICTIONARY_BYTES = 64_000
-
-
-def _dictionary(texts: list[bytes]) -> bytes:
-    """An equal share of every text, joined to at most ``DICTIONARY_BYTES``."""
-    share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t[:share] for t in texts)[:DICTIONARY_BYTES]
 
 
 @dataclass
@@ -42,7 +35,13 @@ class CompressionModel:
         found = []
         for content in (self.bad, self.good):
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=3)
+            # Zstandard's own tables for this level index only the last megabyte.
+            log = min(max(17, len(content).bit_length()), 27)
+            dictionary.precompute_compress(
+                compression_params=zstandard.ZstdCompressionParameters.from_level(
+                    3, dict_size=len(content), window_log=max(21, log), hash_log=log, chain_log=log
+                )
+            )
             found.append(
                 zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False)
             )
@@ -66,9 +65,9 @@ class CompressionModel:
 
 
 def fit_compression_model(texts: pa.Table) -> CompressionModel:
-    """Build the dictionaries from half of the labelled texts and calibrate on the other half."""
+    """Build the dictionaries from half of the labelled texts, each text whole, and calibrate on the other half."""
     rows = [((t or "").encode(), y) for t, y in zip(*(texts[c].to_pylist() for c in ("text", "label")), strict=True)]
-    contents = [_dictionary([t for t, y in rows[::2] if t and y == label]) for label in (0, 1)]
+    contents = [b"\n".join(t for t, y in rows[::2] if t and y == label) for label in (0, 1)]
     model = CompressionModel(*contents, np.zeros(3))
     rest = [r for r in rows[1::2] if r[0]]
     label = np.array([y for _, y in rest], float)

@@ -54,6 +54,13 @@ def test_compression_quality_on_held_out_documents(spark):
     assert compression_quality(empty(spark), labels).count() == 0
 
 
+def test_compression_quality_reads_examples_to_their_end(spark):
+    rng = random.Random(3)
+    endings = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(60)] for _ in range(2)]
+    docs, labels, truth = labelled(spark, lambda rng, good: sentence(rng, 400) + " " + " ".join(rng.choices(endings[good], k=80)))
+    assert accuracy(compression_quality(docs, labels).collect(), truth) > 0.95
+
+
 def test_domain_scores_favour_the_target(spark):
     rng = random.Random(6)
     texts = [sentence(rng, 60) if i % 2 else " ".join(f"law{rng.randrange(30)}" for _ in range(60)) for i in range(200)]
