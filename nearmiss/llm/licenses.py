@@ -3,13 +3,15 @@
 Sentences with license vocabulary are joined to candidate blocks. Each block is
 compressed once plainly and once with every template as a raw Zstandard
 dictionary. The larger the saving, the more of the template's wording the block
-shares. Templates are tried in that order, and one is confirmed if its words
-occur in the block in order with few missing.
+shares. A long template is confirmed if its words occur in the block in order
+with few missing. Short notices are worded in many ways: there the name and
+version of the license must occur, and the words around them may differ.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import cache
@@ -57,12 +59,38 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "all-rights-reserved": ["All rights reserved."],
 }
+#: Words that identify a license in a short notice, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache 2.0"],
+    "GPL-3.0": ["GNU General Public License 3"],
+    "GPL-2.0": ["GNU General Public License 2"],
+    "LGPL-3.0": ["GNU Lesser General Public License 3"],
+    "AGPL-3.0": ["GNU Affero General Public License 3"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD"],
+    "MPL-2.0": ["Mozilla Public License 2.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC0-1.0": ["CC0 1.0"],
+    "all-rights-reserved": ["All rights reserved"],
+}
+#: Words that may stand inside a name, and those that lead up to it or end it.
+_INSIDE = frozenset("license software international public version v".split())
+_LEADING = frozenset("licensed released distributed available dedicated subject to the public domain under terms of a".split())
+_ENDING = frozenset(("license", "international"))
+SHORT_WORDS = 12
 CUES = "(?i)licen[sc]e|copyright|redistribut|permission is|public domain|creative commons|rights reserved|warranty"
 _CUE = re.compile(CUES)
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
+_SENTENCE = re.compile(r"[^\n]+?(?:(?<!\sv)[.!?](?=\s)|(?=\n)|\Z)")
 _WORD = re.compile(r"[\w.+-]*\w")
 
 
+def _plain(word: str) -> str:
+    """A word in lower case, versions in one form: ``v2.0`` and ``2`` are equal."""
+    return re.sub(r"^v?(\d+)(?:\.0)?$", r"\1", word.lower())
+
+
 def candidate_blocks(text: str) -> list[tuple[int, int]]:
     """Offsets of runs of neighbouring sentences with license vocabulary."""
     found: list[tuple[int, int]] = []
@@ -79,15 +107,39 @@ def candidate_blocks(text: str) -> list[tuple[int, int]]:
 
 
 @cache
-def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
+def _compressors() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], int, zstandard.ZstdCompressor]]]:
     settings = {"level": 19, "write_content_size": False, "write_dict_id": False}
-    known = []
+    plain, known = zstandard.ZstdCompressor(**settings), []
     for name, wordings in TEMPLATES.items():
         for wording in wordings:
             content = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            words = [w.lower() for w in _WORD.findall(wording)]
-            known.append((name, words, zstandard.ZstdCompressor(dict_data=content, **settings)))
-    return zstandard.ZstdCompressor(**settings), known
+            words = [_plain(w) for w in _WORD.findall(wording)]
+            size = len(plain.compress(wording.encode()))
+            known.append((name, words, size, zstandard.ZstdCompressor(dict_data=content, **settings)))
+    return plain, known
+
+
+@cache
+def _names() -> list[tuple[str, list[str]]]:
+    return [(name, [_plain(w) for w in _WORD.findall(words)]) for name, each in NAMES.items() for words in each]
+
+
+def named_licenses(words: list[str]) -> list[tuple[str, range]]:
+    """Licenses named in a list of plain words, each with the words of its notice."""
+    found = []
+    for name, wanted in _names():
+        for first in (i for i, w in enumerate(words) if w == wanted[0]):
+            at, k = first + 1, 1
+            while k < len(wanted) and at < len(words) and (words[at] == wanted[k] or words[at] in _INSIDE):
+                k += words[at] == wanted[k]
+                at += 1
+            if k == len(wanted):
+                while first and words[first - 1] in _LEADING:
+                    first -= 1
+                while at < len(words) and words[at] in _ENDING:
+                    at += 1
+                found.append((name, range(first, at)))
+    return found
 
 
 def match_block(block: str, least_saving: float, most_missing: float) -> list[dict]:
@@ -96,14 +148,21 @@ def match_block(block: str, least_saving: float, most_missing: float) -> list[di
     data = block.encode()
     size = len(plain.compress(data))
     ranked = sorted(
-        ((1 - len(c.compress(data)) / size, len(words), name, words) for name, words, c in known), reverse=True
+        (((size - len(c.compress(data))) / own, len(words), name, words) for name, words, own, c in known), reverse=True
     )
-    words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(block)]
+    words = [(_plain(m[0]), m.start(), m.end()) for m in _WORD.finditer(block)]
     free = [w for w, _, _ in words]
     options = []
+    for name, hit in named_licenses(free):
+        notice = Counter(free[i] for i in hit)
+        short = [(s, Counter(w)) for s, _, n, w in ranked if n == name and len(w) < SHORT_WORDS]
+        missing, extra, saving = min(((w - notice).total(), (notice - w).total(), s) for s, w in short)
+        options.append((missing + extra, -len(hit), name, saving, missing, extra, list(hit)))
     for saving, _, name, wanted in ranked:
         if saving < least_saving:
             break
+        if name in NAMES and len(wanted) < SHORT_WORDS:
+            continue
         runs = SequenceMatcher(None, free, wanted, autojunk=False).get_matching_blocks()
         hit = [r.a + k for r in runs for k in range(r.size)]
         missing = len(wanted) - len(hit)
@@ -126,8 +185,8 @@ def license_notices(documents: DataFrame, *, least_saving: float = 0.1, most_mis
     """Find license notices in all documents.
 
     Returns one row per notice: ``doc_id``, ``license``, ``start`` and ``end``
-    in code points, ``saving`` (share of the block's compressed size that the
-    template saves), ``n_missing`` and ``n_extra`` words against the template.
+    in code points, ``saving`` (bytes that the template saves when the block is
+    compressed, as a share of the template's own compressed size), ``n_missing`` and ``n_extra`` words against the template.
 
     Null, empty and unlicensed texts give no rows. Repeated rows give repeated
     notices. Only ``doc_id`` and ``text`` are read.

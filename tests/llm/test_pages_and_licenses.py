@@ -51,6 +51,21 @@ def test_repeated_tokens_equal_a_plain_search():
         assert (repeated_tokens(tokens, page, 5) == want).all()
 
 
+def test_short_notices_in_any_wording_and_company(spark):
+    texts = {
+        "Copyright 2019 Ann. Copyright 2020 Bob. Copyright 2021 Cy. Released under the MIT License.": ["MIT"],
+        "so it went on and on " * 15 + "released under the MIT License and on": ["MIT"],
+        "Licensed under the MIT License": ["MIT"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "Distributed under the GNU Lesser General Public License v3.": ["LGPL-3.0"],
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "A: licensed under Apache 2.0. B: licensed under the BSD 3-Clause License. C: MIT License.": ["Apache-2.0", "BSD-3-Clause", "MIT"],
+        "Licensed under the Apache License 1.1. A license from MIT in 2.0 parts.": [],
+    }
+    found = license_notices(documents(spark, list(texts))).collect()
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_license_notices(spark):
     texts = [
         "Some prose here.\nReleased under the MIT License.\nMore prose.",
