@@ -3,23 +3,25 @@
 Menus, footers, adverts and the like are dropped by their tags and class
 names. If a page marks its article, the rest of that element is the text: an
 article stays whole even if other pages repeat it. Pages without such a mark
-are compared within their host. The token streams of its pages are joined, a
-suffix array over them shows long runs that several pages share, and blocks
-that such runs cover go as boilerplate.
+are compared within their host, however many it has: runs of words that several
+of its pages share are found by their codes, and blocks that such runs cover go
+as boilerplate.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearmiss.llm.words import blocks
+from nearmiss.sources.workspace import written
+
 #: Elements that never hold main text.
 DROPPED = frozenset(
     "head script style noscript template iframe object svg canvas nav header footer aside form button select textarea "
@@ -104,68 +106,57 @@ def page_blocks(html: str) -> tuple[bool, list[str]]:
     return (True, inside) if inside else (False, [text for _, text in parser.blocks])
 
 
-def repeated_tokens(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarray:
-    """Tokens inside a run of ``length`` tokens or more that distinct pages share.
+def _runs(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Codes of all runs of ``length`` words, with the host and content code of their page."""
 
-    ``tokens`` joins the streams of all pages. Suffixes are ranked by their
-    first 1, 2, 4, ... tokens, as when a suffix array is built, until equal
-    ranks mean ``length`` equal tokens. Runs don't cross from page to page.
-    """
-    n = len(tokens)
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64) + 1
-    known = 1
-    while known < length:
-        step = min(known, length - known)
-        later = np.zeros(n, np.int64)
-        later[: n - step] = np.where(page[step:] == page[: n - step], rank[step:], 0)
-        rank = np.unique(rank * (n + 2) + later, return_inverse=True)[1].astype(np.int64) + 1
-        known += step
-    whole = np.zeros(n, bool)
-    if n >= length:
-        whole[: n - length + 1] = page[length - 1 :] == page[: n - length + 1]
-    order = np.lexsort((page, rank))
-    same = (rank[order][1:] == rank[order][:-1]) & whole[order][1:] & whole[order][:-1]
-    group = np.concatenate([[0], np.cumsum(~same)]) if n else np.zeros(0, np.int64)
-    several = np.zeros(n + 1, bool)
-    several[group[1:][same & (page[order][1:] != page[order][:-1])]] = True
-    starts = np.zeros(n + length + 1, np.int64)
-    found = order[several[group]]
-    np.add.at(starts, found, 1)
-    np.add.at(starts, found + length, -1)
-    return np.cumsum(starts)[:n] > 0
-
-
-def _unique_text(length: int, covered: float):
-    def run(pages: pd.DataFrame) -> pd.DataFrame:
-        copy_of, distinct = pd.factorize(pages["blocks"].map("\n".join))
-        blocks = [(i, b, b.split()) for i, page in enumerate(distinct) for b in page.split("\n")]
-        words = [w for _, _, ws in blocks for w in ws]
-        sizes = np.array([len(ws) for _, _, ws in blocks], np.int64)
-        page = np.repeat(np.array([i for i, _, _ in blocks], np.int64), sizes)
-        shared = repeated_tokens(pd.factorize(np.array(words, object))[0], page, length)
-        ends = np.cumsum(sizes)
-        sums = np.concatenate([[0], np.cumsum(shared)])
-        share = (sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
-        texts: list[list[str]] = [[] for _ in range(len(distinct))]
-        for (i, block, _), part in zip(blocks, share, strict=True):
-            if part < covered:
-                texts[i].append(block)
-        return pages[["page_id", "url"]].assign(text=["\n".join(texts[i]) for i in copy_of])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                first, codes = block.windows(length)
+                rows = pa.array(block.first + block.row[first])
+                yield pa.record_batch(
+                    [batch["host"].take(rows), batch["content"].take(rows), pa.array(codes.view(np.int64))],
+                    ["host", "content", "run"],
+                )
+
+    return run
+
+
+def without_shared(text: str, shared: list[int], length: int, covered: float) -> str:
+    """A page's text without the lines of which shared runs cover a part of ``covered`` or more."""
+    words = next(blocks(pa.array([text])))
+    first, codes = words.windows(length)
+    found = first[np.isin(codes.view(np.int64), shared)]
+    edges = np.zeros(len(words.start) + 1, np.int64)
+    np.add.at(edges, found, 1)
+    np.add.at(edges, found + length, -1)
+    sums = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+    lines, at = [], 0
+    for line in text.split("\n"):
+        end = at + len(line.split())
+        if sums[end] - sums[at] < covered * max(end - at, 1):
+            lines.append(line)
+        at = end
+    return "\n".join(lines)
+
+
+def _unique_text(length: int, covered: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = zip(batch["text"].to_pylist(), batch["shared"].to_pylist(), strict=True)
+            texts = [without_shared(text, shared, length, covered) if shared else text for text, shared in pages]
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return run
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [page_blocks(h or "")[1] for h in batch["html"].to_pylist()]
-        yield pa.record_batch(
-            [batch["page_id"], batch["url"], pa.array(found, pa.list_(pa.string()))], ["page_id", "url", "blocks"]
-        )
+        texts = ["\n".join(page_blocks(h or "")[1]) for h in batch["html"].to_pylist()]
+        yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def page_texts(
-    pages: DataFrame, *, length: int = 8, covered: float = 0.8, group_pages: int = 500
-) -> DataFrame:
+def page_texts(pages: DataFrame, *, length: int = 8, covered: float = 0.8) -> DataFrame:
     """Extract the main text of every page.
 
     Returns one row per page: ``page_id``, ``url``, ``text`` (its blocks
@@ -173,8 +164,7 @@ def page_texts(
 
     On pages with no article or main element, a block is boilerplate if runs
     of ``length`` or more words that other pages of the host share cover
-    ``covered`` of it. Hosts of over ``group_pages`` such pages are compared
-    in random groups of about that size, where anything common still repeats.
+    ``covered`` of it.
 
     Null and empty pages give an empty text. Pages with equal blocks count as
     one, so copies of a page don't mark each other as boilerplate. Pages
@@ -184,19 +174,19 @@ def page_texts(
     texts = pages.select("page_id", "url", "html").withColumn(
         "marked", F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]"), F.lit(True))
     )
-    schema = "page_id long, url string, blocks array<string>"
+    schema = "page_id long, url string, text string"
     marked = texts.where("marked").drop("marked").mapInArrow(_parse, schema)
-    marked = marked.select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
 
     plain = texts.where("not marked").drop("marked").mapInArrow(_parse, schema)
-    plain = plain.withColumn("host", F.coalesce(F.regexp_extract("url", "^[A-Za-z]+://([^/?#]+)", 1), F.lit("")))
-    sizes = texts.where("not marked").groupBy(
-        F.coalesce(F.regexp_extract("url", "^[A-Za-z]+://([^/?#]+)", 1), F.lit("")).alias("host")
-    ).agg(F.ceil(F.count(F.lit(1)) / group_pages).alias("groups"))
-    grouped = plain.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), "groups"))
-    plain = grouped.groupBy("host", "part").applyInPandas(
-        _unique_text(length, covered), "page_id long, url string, text string"
+    host = F.coalesce(F.regexp_extract("url", "^[A-Za-z]+://([^/?#]+)", 1), F.lit(""))
+    plain = written(plain.withColumns({"host": host, "content": F.xxhash64("text")}), "unmarked-pages")
+    runs = plain.select("host", "content", "text").mapInArrow(_runs(length), "host string, content long, run long")
+    repeated = runs.groupBy("host", "run").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
+    shared = runs.join(repeated, ["host", "run"], "left_semi").groupBy("host", "content").agg(
+        F.collect_set("run").alias("shared")
     )
+    plain = plain.join(shared, ["host", "content"], "left").select("page_id", "url", "text", "shared")
+    plain = plain.mapInArrow(_unique_text(length, covered), schema)
     return marked.union(plain).withColumn("n_chars", F.length("text").cast("long"))
 
 

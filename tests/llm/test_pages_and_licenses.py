@@ -3,7 +3,7 @@
 import numpy as np
 
 from nearmiss.llm.licenses import license_notices
-from nearmiss.llm.page_text import page_blocks, page_texts, repeated_tokens
+from nearmiss.llm.page_text import page_blocks, page_texts
 from tests.llm.rows import documents, odd_texts
 
 
@@ -35,20 +35,34 @@ def test_copies_of_an_unmarked_page_keep_their_text(spark):
     assert sorted(r.text for r in got) == ["", text, text, text]
 
 
-def test_repeated_tokens_equal_a_plain_search():
+def test_shared_words_equal_a_plain_search(spark):
     rng = np.random.default_rng(0)
-    for _ in range(30):
+    rows, want = [], {}
+    for host in range(30):
         tokens, page = rng.integers(0, 3, 60), np.sort(rng.integers(0, 4, 60))
         seen = {}
         for i in range(56):
             if page[i] == page[i + 4]:
                 seen.setdefault(tuple(tokens[i : i + 5]), []).append(i)
-        want = np.zeros(60, bool)
+        shared = np.zeros(60, bool)
         for at in seen.values():
             if len({page[i] for i in at}) > 1:
                 for i in at:
-                    want[i : i + 5] = True
-        assert (repeated_tokens(tokens, page, 5) == want).all()
+                    shared[i : i + 5] = True
+        for k in set(page.tolist()):
+            html = "".join(f"<div>{t}</div>" for t in tokens[page == k])
+            rows.append((host * 4 + k, f"http://h{host}.example/{k}", html))
+            want[host * 4 + k] = "\n".join(map(str, tokens[(page == k) & ~shared]))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_texts(pages, length=5).collect()} == want
+
+
+def test_rare_repeats_go_from_large_hosts(spark):
+    rows = [
+        (i, "http://h.example/", f"<p>{' '.join(f'b{i // 2}x{k}' for k in range(9))}</p><p>only here {i}</p>") for i in range(1500)
+    ]
+    got = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"only here {r.page_id}" for r in got) and len(got) == 1500
 
 
 def test_short_notices_in_any_wording_and_company(spark):
