@@ -33,7 +33,7 @@ from nearmiss.operators.knn import (
 )
 from nearmiss.operators.partitioning import day_salts, task_count
 from nearmiss.sources.feeds import TRIP_COLUMNS
-from nearmiss.sources.workspace import Workspace
+from nearmiss.sources.workspace import Workspace, written
 
 # Neighbours per trip used by the features.
 NEIGHBOURS = 5
@@ -53,11 +53,12 @@ ACCIDENT_PAIR_COLUMNS = [
 def located_accidents(accidents: DataFrame) -> DataFrame:
     """Accidents that can be matched: both coordinates and a parsed date.
 
-    0.0 and far-off points count as located; NaN coordinates do not.
+    0.0, far-off points and NaN count as located, since only a missing value
+    says that nobody recorded a place. An accident at NaN has no distance to
+    anything, so it is never anybody's neighbour.
     """
-    return accidents.where(usable_point("latitude", "longitude") & F.col("accident_timestamp").isNotNull()).select(
-        *ACCIDENT_PAIR_COLUMNS
-    )
+    known = "latitude is not null and longitude is not null and accident_timestamp is not null"
+    return accidents.where(known).select(*ACCIDENT_PAIR_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -425,6 +426,7 @@ def accidents_within_radius(
     cell_lat = radius / MILES_PER_DEGREE * 1.0001
     points = (
         located_accidents(accidents)
+        .where(usable_point("latitude", "longitude"))
         .groupBy(F.to_date("accident_timestamp").alias("day"), F.col("latitude").alias("slat"), F.col("longitude").alias("slon"))
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -449,7 +451,8 @@ def accidents_within_radius(
     q = (
         trips.select(F.to_date("pickup_datetime").alias("day"), F.col("pickup_latitude").alias("qlat"), F.col("pickup_longitude").alias("qlon"))
         .where(F.col("day").isNotNull() & usable_point("qlat", "qlon"))
-        .distinct()
+        .groupBy("day", "qlat", "qlon")
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(points_per_task)).cast("int").alias("copies"))
         .withColumn("cy", F.floor(F.col("qlat") / cell_lat))
         .withColumn("cx", F.floor(F.pmod(F.col("qlon") + 180.0, F.lit(360.0)) / width))
     )
@@ -468,7 +471,7 @@ def accidents_within_radius(
         sx = sx.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
         joined = q.join(sx, ["day", "cy", "cx", "salt"], "left")
     near = F.round(haversine_miles("qlat", "qlon", "slat", "slon"), 6) <= radius
-    per_point = joined.groupBy("day", "qlat", "qlon").agg(
+    per_point = joined.groupBy("day", "qlat", "qlon", "copies").agg(
         F.sum(F.when(near, F.col("n")).otherwise(0)).cast("long").alias("accidents_within_r"),
         F.sum(F.when(near, F.coalesce(F.col("inj"), F.lit(0))).otherwise(0)).cast("long").alias("injured_within_r"),
         F.sum(F.when(near, F.coalesce(F.col("kil"), F.lit(0))).otherwise(0)).cast("long").alias("killed_within_r"),
@@ -476,8 +479,7 @@ def accidents_within_radius(
     keyed = trips.withColumns(
         {"day": F.to_date("pickup_datetime"), "qlat": F.col("pickup_latitude"), "qlon": F.col("pickup_longitude")}
     )
-    usable = usable_point("pickup_latitude", "pickup_longitude") & F.col("day").isNotNull()
-    out = keyed.join(per_point, ["day", "qlat", "qlon"], "left")
+    out = _join_points(keyed, written(per_point, "radius-counts"), ["day", "qlat", "qlon"], "left", broadcast_rows)
     zero = F.lit(0).cast("long")
     return out.select(
         "trip_id",

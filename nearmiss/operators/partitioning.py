@@ -16,6 +16,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearmiss.sources.workspace import written
+
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     base = spark.sparkContext.defaultParallelism
@@ -47,3 +49,23 @@ def day_salts(keys: DataFrame, day_col: str, rows_per_task: int) -> DataFrame:
     """
     buckets = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int")
     return keys.groupBy(F.col(day_col).alias("_salt_day")).agg(buckets.alias("_salts"))
+
+
+def split_hot_keys(
+    many: DataFrame, few: DataFrame, keys: list[str], row_key: str, rows_per_task: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join on ``keys`` so that a key with many rows spreads over several tasks.
+
+    Returns both sides and the columns to join on. The rows of a key with over
+    ``rows_per_task`` rows in ``many`` are dealt out by ``row_key``; the rows of
+    ``few`` are copied for each share. The table of such keys is stored, so that
+    Spark knows its size when it joins it.
+    """
+    tasks = F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int")
+    hot = written(many.groupBy(keys).agg(tasks.alias("_tasks")).where("_tasks > 1"), "hot-keys")
+    if hot.isEmpty():
+        return many, few, keys
+    shares = F.coalesce("_tasks", F.lit(1))
+    many = many.join(hot, keys, "left").withColumn("_share", F.pmod(F.xxhash64(row_key), shares).cast("int"))
+    few = few.join(hot, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return many.drop("_tasks"), few.drop("_tasks"), [*keys, "_share"]

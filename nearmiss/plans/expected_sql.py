@@ -39,8 +39,7 @@ located AS (
   SELECT accident_id, accident_timestamp, latitude, longitude,
          number_of_persons_injured, number_of_persons_killed
   FROM accidents
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
-    AND accident_timestamp IS NOT NULL
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND accident_timestamp IS NOT NULL
 )"""
 
 
@@ -367,3 +366,42 @@ SELECT CAST(l.layout_id AS BIGINT) AS layout_id, l.feed,
        coalesce(m.m, []::VARCHAR[]) AS missing, coalesce(d.d, []::VARCHAR[]) AS duplicated,
        len(coalesce(m.m, []::VARCHAR[])) = 0 AND len(coalesce(d.d, []::VARCHAR[])) = 0 AS ok
 FROM feed_layouts l LEFT JOIN missing m ON l.layout_id = m.layout_id LEFT JOIN dup d ON l.layout_id = d.layout_id"""
+
+ACCIDENT_SLOWDOWN = f"""WITH {TRIPS}, {ACCIDENTS},
+events AS (
+  SELECT a.accident_id, {_MOMENT} AS accident_moment, a.latitude, a.longitude
+  FROM accidents a JOIN located USING (accident_id)
+  WHERE regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+),
+near AS (
+  SELECT e.accident_id, t.pickup_datetime >= e.accident_moment AS after,
+         t.trip_distance / (epoch(t.dropoff_datetime) - epoch(t.pickup_datetime)) * 3600 AS mph
+  FROM events e JOIN trips t
+    ON t.pickup_datetime >= e.accident_moment - INTERVAL 60 MINUTE
+   AND t.pickup_datetime < e.accident_moment + INTERVAL 60 MINUTE
+  WHERE t.dropoff_datetime > t.pickup_datetime
+    AND round({_haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')}, 6) <= 1
+)
+SELECT e.accident_id, e.accident_moment,
+       count(*) FILTER (NOT after) AS trips_before, count(*) FILTER (after) AS trips_after,
+       median(mph) FILTER (NOT after) AS mph_before, median(mph) FILTER (after) AS mph_after
+FROM events e LEFT JOIN near USING (accident_id)
+GROUP BY e.accident_id, e.accident_moment"""
+
+ACCIDENT_BLACK_SPOTS = f"""WITH RECURSIVE {ACCIDENTS},
+pairs AS (
+  SELECT a.accident_id AS a, b.accident_id AS b,
+         round({_haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}, 6) AS d
+  FROM located a JOIN located b ON abs(a.latitude - b.latitude) < 0.001
+),
+close AS (SELECT * FROM pairs WHERE d <= 0.05),
+cores AS (SELECT a AS core FROM close GROUP BY a HAVING count(*) >= 5),
+linked AS (SELECT a, b FROM close WHERE a IN (FROM cores) AND b IN (FROM cores)),
+reached AS (SELECT core AS a, core AS b FROM cores UNION SELECT r.a, l.b FROM reached r JOIN linked l ON r.b = l.a),
+spots AS (SELECT a AS core, min(b) AS black_spot FROM reached GROUP BY a),
+nearest AS (
+  SELECT a AS accident_id, arg_min(b, (d, b)) AS core FROM close WHERE b IN (FROM cores) GROUP BY a
+)
+SELECT l.accident_id, s.black_spot, l.accident_id IN (FROM cores) AS core
+FROM located l LEFT JOIN nearest n USING (accident_id)
+LEFT JOIN spots s ON s.core = CASE WHEN l.accident_id IN (FROM cores) THEN l.accident_id ELSE n.core END"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
-from nearmiss.operators import prepare, quality, summary
+from nearmiss.operators import black_spots, prepare, quality, slowdown, summary
 from nearmiss.plans import features as FT
 from nearmiss.plans.job import DurationJob, RunInfo
 from nearmiss.plans.tables import Sources
@@ -226,6 +226,17 @@ def accidents_within_radius(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.accidents_within_radius(s.trips(), s.accidents(), 2.0)
 
 
+def accident_slowdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per accident: number and median speed of trips that start nearby in the hour before and after."""
+    s = _src(spark, source_dir)
+    return slowdown.accident_slowdown(s.trips(), s.accidents())
+
+
+def accident_black_spots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places where accidents pile up, and which accidents belong to them."""
+    return black_spots.black_spots(_src(spark, source_dir).accidents())
+
+
 # -- null handling over all trips -------------------------------------------
 
 

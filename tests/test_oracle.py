@@ -33,6 +33,8 @@ CASES = [
     ("accidents_within_radius", Q.accidents_within_radius, R.ACCIDENTS_WITHIN_RADIUS),
     ("nearest_accidents_before_pickup", Q.nearest_accidents_before_pickup, R.NEAREST_ACCIDENTS_BEFORE_PICKUP),
     ("approx_nearest_accident_features", Q.approx_nearest_accident_features, R.APPROX_NEAREST_ACCIDENT_FEATURES),
+    ("accident_slowdown", Q.accident_slowdown, R.ACCIDENT_SLOWDOWN),
+    ("accident_black_spots", Q.accident_black_spots, R.ACCIDENT_BLACK_SPOTS),
     ("surrogate_key", Q.surrogate_key, R.SURROGATE_KEY),
     ("normalize_headers", Q.normalize_headers, R.NORMALIZE_HEADERS),
     ("ingest_file_summary", Q.ingest_file_summary, R.INGEST_FILE_SUMMARY),
