@@ -10,9 +10,8 @@ column into text or failing the job.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,8 +132,26 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def csv_headers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path and header line of every ``*.csv`` file of ``folder``; only first lines are read."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, "*.csv"))
+    headers = {}
+    for file in files or []:
+        stream = fs.open(file.getPath())
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        headers[file.getPath().toString()] = reader.readLine() or ""
+        reader.close()
+    return headers
+
+
 def read_csv_by_name(
-    spark: SparkSession, folder: str, conformed: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    folder: str,
+    conformed: Callable[[DataFrame], DataFrame],
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """Every ``*.csv`` file of ``folder``, matched by column name in each file.
 
@@ -142,17 +159,18 @@ def read_csv_by_name(
     another order or spelling are read with their own names. ``conformed``
     brings each group, with normalised names, to the common columns. Columns
     without a name are dropped; ``source_file`` is always the file's name.
+    ``only`` names the files to read. Without any file to read this is an
+    error, since no columns are known then. Files without a header are skipped.
     """
-    lines = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"),
-        "value",
-    )
-    headers = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups: dict[str, list[str]] = {}
+    for path, header in csv_headers(spark, folder).items():
+        if header and (only is None or path.rsplit("/", 1)[1] in only):
+            groups.setdefault(header, []).append(path)
+    if not groups:
+        raise FileNotFoundError(f"no CSV file with a header in {folder}")
     parts = []
-    for group in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect():
-        raw = spark.read.option("header", True).csv([unquote(f) for f in group["files"]])
+    for _, files in sorted(groups.items()):
+        raw = spark.read.option("header", True).csv(files)
         named = [c for c in raw.columns if not re.fullmatch(r"_c\d+", c) and normalize_name(c) != "source_file"]
         rows = normalize_columns(raw.select(*named, F.col("_metadata.file_name").alias("source_file")))
         parts.append(conformed(rows))

@@ -107,11 +107,18 @@ class Workspace:
             self.publish(tmp, final)
         return self.read(name)
 
-    def publish(self, tmp: str, final: str) -> None:
+    def publish(self, tmp: str, final: str) -> bool:
         """Rename a folder written in this call into place; if another job got
-        there first, keep its copy and remove ours."""
-        if not self._rename(tmp, final):
+        there first, keep its copy, remove ours and return false."""
+        ours = self._rename(tmp, final)
+        if not ours:
             self._delete(tmp)
+        return ours
+
+    def names(self, folder: str) -> list[str]:
+        """Names in a folder, sorted; none if there is no such folder."""
+        fs, jpath = self._fs(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
