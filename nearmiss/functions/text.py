@@ -45,7 +45,3 @@ def whole_number_int(value: Column | str) -> Column:
     whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) <= F.lit(2147483647.0)) & (d == F.round(d, 0))
     return F.when(whole, d.cast("int"))
 
-
-def text_double(value: Column | str) -> Column:
-    """Double of a text cell, null when it is not a number."""
-    return _col(value).try_cast("double")

@@ -7,29 +7,27 @@ from pyspark.sql import functions as F
 
 from nearmiss.functions.temporal import calendar_columns
 from nearmiss.operators import prepare
-from nearmiss.operators.neighbors import nearest_accident_features, slot_columns
+from nearmiss.operators.neighbors import NEIGHBOURS, nearest_accident_features, slot_columns
 from nearmiss.sources.feeds import TRIP_COLUMNS
 from nearmiss.sources.workspace import Workspace
 
-FEATURE_TABLE_COLUMNS = ["trip_id", *TRIP_COLUMNS, *slot_columns(), *calendar_columns(), "label"]
+
+def feature_table_columns(k: int = NEIGHBOURS) -> list[str]:
+    """Columns of a training table with k neighbour slots, in order."""
+    return ["trip_id", *TRIP_COLUMNS, *slot_columns(k=k), *calendar_columns(), "label"]
+
+
+FEATURE_TABLE_COLUMNS = feature_table_columns()
 
 
 def neighbour_calendar_rows(
-    trips: DataFrame, accidents: DataFrame, workspace: Workspace, ties: bool = False, index=None
+    trips: DataFrame, accidents: DataFrame, workspace: Workspace, ties: bool = False, index=None, k: int = NEIGHBOURS
 ) -> DataFrame:
     """Nearest-accident columns plus the six calendar columns, one row per trip."""
-    feats = nearest_accident_features(trips, accidents, workspace, ties=ties, index=index)
+    feats = nearest_accident_features(trips, accidents, workspace, k=k, ties=ties, index=index)
     return prepare.with_calendar(feats)
 
 
-def model_rows(trips: DataFrame, accidents: DataFrame, workspace: Workspace) -> DataFrame:
-    """Rows the model sees: complete trip and calendar values, gaps filled, label."""
-    rows = neighbour_calendar_rows(trips, accidents, workspace)
-    rows = prepare.drop_incomplete(rows, prepare.required_columns())
-    rows = prepare.fill_missing(rows, slot_columns())
-    return prepare.with_label(rows).select(*FEATURE_TABLE_COLUMNS)
-
-
 def training_table(
     trips: DataFrame,
     accidents: DataFrame,
@@ -38,6 +36,7 @@ def training_table(
     literal: bool = False,
     rate: float = prepare.SAMPLE_RATE,
     index=None,
+    k: int = NEIGHBOURS,
 ) -> DataFrame:
     """The model's training table, built from a sample of the trips.
 
@@ -51,13 +50,13 @@ def training_table(
       neighbours survive and the fill finds nothing to fill).
     """
     sampled = prepare.sample_trips(trips, rate)
-    rows = neighbour_calendar_rows(sampled, accidents, workspace, ties=literal, index=index)
-    rows = prepare.with_label(rows).select(*FEATURE_TABLE_COLUMNS)
+    rows = neighbour_calendar_rows(sampled, accidents, workspace, ties=literal, index=index, k=k)
+    rows = prepare.with_label(rows).select(*feature_table_columns(k))
     if literal:
         rows = prepare.drop_incomplete(rows, None)
     else:
         rows = prepare.drop_incomplete(rows, prepare.required_columns())
-    return prepare.fill_missing(rows, slot_columns()).select(*FEATURE_TABLE_COLUMNS)
+    return prepare.fill_missing(rows, slot_columns(k=k))
 
 
 def feature_vector_rows(model_table: DataFrame) -> DataFrame:

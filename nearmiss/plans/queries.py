@@ -9,6 +9,7 @@ model) are staged once in the session's workspace and reused.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
 from nearmiss.operators import black_spots, prepare, quality, slowdown, summary
+from nearmiss.plans import experiments
 from nearmiss.plans import features as FT
 from nearmiss.plans.job import DurationJob, RunInfo
 from nearmiss.plans.tables import Sources
@@ -355,6 +357,21 @@ def prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return DurationJob(spark, source_dir).preview(5)
 
 
+def model_settings_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do more trips and more accident columns make the duration model better?"""
+    return experiments.settings_comparison(_src(spark, source_dir))
+
+
+def monthly_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error of each month of 2016 but the first, learning from the months before."""
+    return experiments.forecast_backtest(_src(spark, source_dir), [dt.date(2016, m, 1) for m in range(2, 13)])
+
+
+def duration_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A range for the duration of each hold-out trip that holds nine times in ten."""
+    return experiments.duration_intervals(DurationJob(spark, source_dir))
+
+
 # -- data quality ------------------------------------------------------------
 
 
