@@ -12,6 +12,11 @@ from nearmiss.sources.feeds import conform_trips, normalize_columns
 CELLS_PER_DEGREE = 100
 
 
+def file_month() -> Column:
+    """First day of the month that ``source_file`` names as yyyy-MM; null if it names none."""
+    return F.try_to_date(F.concat(F.regexp_extract("source_file", "([0-9]{4}-[0-9]{2})", 1), F.lit("-01")), "yyyy-MM-dd")
+
+
 def unique_trips(feeds: dict[str, DataFrame]) -> DataFrame:
     """One row per set of trip rows that are equal in every column but ``source_file``.
 
@@ -39,10 +44,9 @@ def late_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, raw in feeds.items():
-        month = F.to_date(F.regexp_extract("source_file", "([0-9]{4}-[0-9]{2})", 1), "yyyy-MM")
         parts.append(
             conform_trips(normalize_columns(raw), ["source_file"]).groupBy(
-                F.lit(name).alias("feed"), month.alias("file_month"), F.to_date("pickup_datetime").alias("day")
+                F.lit(name).alias("feed"), file_month().alias("file_month"), F.to_date("pickup_datetime").alias("day")
             ).agg(F.count(F.lit(1)).alias("rows"))
         )
     counts = reduce(DataFrame.unionByName, parts)

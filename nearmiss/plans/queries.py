@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
-from nearmiss.operators import black_spots, prepare, quality, slowdown, summary
+from nearmiss.operators import black_spots, drift, prepare, quality, slowdown, summary
 from nearmiss.plans import experiments
 from nearmiss.plans import features as FT
 from nearmiss.plans.job import DurationJob, RunInfo
@@ -387,6 +387,12 @@ def late_trip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_rows({"yellow": s.raw("yellow_trips"), "green": s.raw("green_trips")})
 
 
+def monthly_feed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where a month's trip file differs from the one before in the values the model learns from."""
+    s = _src(spark, source_dir)
+    return drift.monthly_drift({"yellow": s.raw("yellow_trips"), "green": s.raw("green_trips")})
+
+
 def accident_hotspot_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents and nearby pickups per day and grid cell."""
     s = _src(spark, source_dir)
