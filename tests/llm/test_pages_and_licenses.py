@@ -1,6 +1,7 @@
 """Pages and notices in these tests are made up."""
 
 import numpy as np
+import pytest
 
 from nearmiss.llm.licenses import license_notices
 from nearmiss.llm.page_text import page_blocks, page_texts
@@ -13,7 +14,40 @@ def test_article_without_its_surroundings():
         "<article><h1>Big &amp; small</h1><script>var x='</p>'</script><p>One <b>two</b>\n three<br>four<p>Five&nbsp;six</p>"
         "<section id=comments><p>First!</p></section><div class=adorned>Kept</div></article><footer>&copy;</footer></body></html>"
     )
-    assert page_blocks(html) == (True, ["Big & small", "One two three four", "Five six", "Kept"])
+    assert page_blocks(html) == [(False, t) for t in ("Big & small", "One two three four", "Five six", "Kept")]
+
+
+STORY = "<h1>Title</h1><p>A story of some length that the page is about.</p>"
+TEXTS = ["Title", "A story of some length that the page is about."]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='layout has-sidebar'><article>{STORY}</article><div class='sidebar'>Links</div></div>",
+        f"<main class='content with-sidebar'>{STORY}</main>",
+        f"<div>Top</div><div class='sidebar-right ads'><article>{STORY}</article><div class=comments><article>Me too!</article></div></div>",
+        f"<main><p>By Ann</p><div class='menu'><article>{STORY}</article></div></main>",
+        f"<article class='post comments open'>{STORY}<div class=comment>No!</div></article>",
+        f"<article>{STORY}</article><div class='related'><article>{'Another story. ' * 9}</article></div>",
+        f"<div>{STORY}</div><div class='related'><article>Another one.</article></div>",
+        f"<article></article><div class='menu'>Home</div><div>{STORY}</div>",
+        f"<article><header>{STORY}</header></article><header>Site</header>",
+    ],
+)
+def test_no_class_name_around_an_article_drops_it(html):
+    assert [text for _, text in page_blocks(f"<body class='menu'><nav>Home</nav>{html}<footer>End</footer></body>")] == TEXTS
+
+
+def test_headers_in_articles_go_only_if_other_pages_repeat_them(spark):
+    banner = "the daily example brings you all the news of the day"
+    rows = [
+        (i, f"http://h.example/{i}", f"<article><header>{banner}</header><header>Title {i}</header><p>Text {i}</p></article>", 1, "x")
+        for i in range(3)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, content int, text string")
+    assert {r.page_id: r.text for r in page_texts(pages).collect()} == {i: f"Title {i}\nText {i}" for i in range(3)}
+    assert page_texts(pages.limit(0)).count() == 0
 
 
 def test_shared_runs_go_from_unmarked_pages(spark):
