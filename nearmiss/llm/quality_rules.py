@@ -1,9 +1,11 @@
 """Quality rules whose limits come from the corpus itself.
 
 Each document gets a few measures of its shape. Mergeable quantile sketches of
-those measures are kept per language and source, and merged per language.
-A document is rejected when a measure lies far outside the middle half of its
-own group, so no limit has to be chosen per feed.
+those measures are kept per language and source, and merged per language. They
+say how far the documents of a group usually spread, and a document is rejected
+when a measure lies far beyond that. No limit is chosen per feed. A short text
+shows a measure less surely than a long one, so its sampling error counts in
+its favour.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
-#: Share measured for each document, and the least distance between quartiles that counts as ordinary spread.
+#: What is measured for each document, and how many observations the measure rests on.
 MEASURES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.02),
-    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", 0.2),
-    "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", "n_symbols"),
+    "dup_line_share": ("n_dup_lines / greatest(n_lines, 1)", "n_dup_lines"),
+    "word_length": ("word_chars / greatest(n_words, 1)", "n_words"),
 }
 
 
@@ -83,22 +85,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*keys, *map(pa.array, counts.values())], ["doc_id", "lang", "source", *counts])
 
 
-def _fence(sketch: str, least_spread: float, reach: float) -> Column:
-    low, high = (F.expr(f"kll_sketch_get_quantile_double({sketch}, {q}D)") for q in (0.25, 0.75))
-    return high + reach * F.greatest(high - low, F.lit(least_spread))
+def _limit(measure: str, reach: float) -> Column:
+    """Upper quartile plus ``reach`` times the spread of a group.
+
+    The spread is the distance between quartiles. Where most documents show
+    nothing at all, as with symbols, the mean tells more and its distance from
+    the median counts instead.
+    """
+    low, middle, high = (F.expr(f"kll_sketch_get_quantile_double({measure}, {q}D)") for q in (0.25, 0.5, 0.75))
+    mean = F.col(f"{measure}_sum") / F.col("n")
+    return high + reach * F.greatest(high - low, F.abs(mean - middle))
 
 
 def quality_rules(
-    documents: DataFrame, *, min_words: int = 50, max_repeat_percent: int = 50, reach: float = 3.0
+    documents: DataFrame,
+    *,
+    min_words: int = 50,
+    max_repeat_percent: int = 50,
+    reach: float = 2.0,
+    errors: float = 2.0,
+    group_rows: int = 100,
 ) -> DataFrame:
     """Measure every document and decide which ones to keep.
 
     Returns one row per input row: ``doc_id``, the counts in ``COUNTS``,
     ``base_failed`` (under ``min_words`` words, or over ``max_repeat_percent``
     of the words in repeated three-word windows), ``kept`` and the measures
-    with their limits. The limit of a measure is its upper quartile plus
-    ``reach`` times the distance between quartiles; the more lenient of the
-    limits for the language and source and for the whole language holds.
+    with their limits. The limit of a measure is the upper quartile of its
+    language and source plus ``reach`` times their spread; sources with under
+    ``group_rows`` documents of the language go by the whole language. A
+    document is over the limit if its measure still is after taking off
+    ``errors`` standard errors.
 
     A null text counts as empty and fails. Null languages and sources are
     groups of their own. Repeated rows are judged alike. Only ``doc_id``,
@@ -113,23 +130,26 @@ def quality_rules(
         counted.withColumn("base_failed", failed).withColumns({m: F.expr(e) for m, (e, _) in MEASURES.items()}),
         "measures",
     )
+    sums = [F.sum(m).alias(f"{m}_sum") for m in MEASURES]
     by_source = written(
         measured.where("not base_failed").groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"))
-        .agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)),
+        .agg(F.count(F.lit(1)).alias("n"), *sums, *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES)),
         "sketches",
     )
     by_lang = by_source.groupBy(F.col("of_lang").alias("any_lang")).agg(
-        *(F.kll_merge_agg_double(m).alias(f"{m}_all") for m in MEASURES)
+        F.sum("n").alias("n"), *(F.sum(f"{m}_sum").alias(f"{m}_sum") for m in MEASURES),
+        *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES),
     )
-    limits = by_source.join(by_lang, F.equal_null("of_lang", "any_lang")).select(
-        "of_lang",
-        "of_source",
-        *(
-            F.greatest(_fence(m, spread, reach), _fence(f"{m}_all", spread, reach)).alias(f"{m}_limit")
-            for m, (_, spread) in MEASURES.items()
-        ),
+    own = by_source.select("of_lang", "of_source", "n", *(_limit(m, reach).alias(f"{m}_own") for m in MEASURES))
+    whole = by_lang.select("any_lang", *(_limit(m, reach).alias(f"{m}_all") for m in MEASURES))
+    limits = own.join(whole, F.equal_null("of_lang", "any_lang")).select(
+        "of_lang", "of_source",
+        *(F.when(F.col("n") >= group_rows, F.col(f"{m}_own")).otherwise(F.col(f"{m}_all")).alias(f"{m}_limit") for m in MEASURES),
     )
-    within = [F.coalesce(F.col(m) <= F.col(f"{m}_limit"), F.lit(True)) for m in MEASURES]
+    within = [
+        F.coalesce(F.col(m) * (1 - errors / F.sqrt(F.greatest(F.col(seen), F.lit(1)))) <= F.col(f"{m}_limit"), F.lit(True))
+        for m, (_, seen) in MEASURES.items()
+    ]
     return measured.join(
         limits, F.equal_null("lang", "of_lang") & F.equal_null("source", "of_source"), "left"
     ).select(

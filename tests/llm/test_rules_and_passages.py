@@ -33,6 +33,27 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert quality_rules(empty(spark)).count() == 0
 
 
+def test_limits_follow_the_habits_of_each_source(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        words = sentence(rng, 100).split()
+        often = 0.3 if i % 2 else 0.02
+        marked = [w + "#" if rng.random() < often else w for w in words]
+        rows.append((i, " ".join(marked), "en", "code" if i % 2 else "prose", 0, "x"))
+    # The same text is usual in one source and far off in the other.
+    odd = " ".join(w + "#" * (k % 3 == 0) for k, w in enumerate(sentence(rng, 400).split()))
+    rows += [(1000, odd, "en", "prose", 0, "x"), (1001, odd, "en", "code", 0, "x"), (1002, odd, "en", "small", 0, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, of_lang int, n string")
+    found = quality_rules(table).toPandas().set_index("doc_id")
+    assert not found.kept[1000] and found.kept[1001] and found.kept.loc[range(600)].all()
+    for source, at in (("prose", 0), ("code", 1)):
+        shares = found.symbol_share[[r[0] for r in rows if r[3] == source]]
+        low, middle, high = (shares.quantile(q) for q in (0.25, 0.5, 0.75))
+        exact = high + 2 * max(high - low, abs(shares.mean() - middle))
+        assert abs(found.symbol_share_limit[at] - exact) < 0.1 * exact
+
+
 def test_passages_equal_a_plain_search(spark):
     rng = random.Random(2)
     item, short = sentence(rng, 20), "Two words"
