@@ -4,8 +4,10 @@ Sentences with license vocabulary are joined to candidate blocks. Each block is
 compressed once plainly and once with every template as a raw Zstandard
 dictionary. The larger the saving, the more of the template's wording the block
 shares. A long template is confirmed if its words occur in the block in order
-with few missing. Short notices are worded in many ways: there the name and
-version of the license must occur, and the words around them may differ.
+with few missing, as often as it does. Short notices are worded in many ways,
+so each place that names a license is compressed on its own: the templates of
+that license must save most, and the exact words must grant it rather than
+mention or deny it.
 """
 
 from __future__ import annotations
@@ -82,7 +84,14 @@ _ENDING = frozenset(("license", "international"))
 SHORT_WORDS = 12
 CUES = "(?i)licen[sc]e|copyright|redistribut|permission is|public domain|creative commons|rights reserved|warranty"
 _CUE = re.compile(CUES)
-_SENTENCE = re.compile(r"[^\n]+?(?:(?<!\sv)[.!?](?=\s)|(?=\n)|\Z)")
+#: Line ends may be wrapped text or comments, so only empty lines end a sentence.
+_EMPTY_LINE = r"\n[\s#*/;-]*\n"
+_SENTENCE = re.compile(rf"\S.*?(?:(?<!\sv)[.!?](?=\s)|(?={_EMPTY_LINE})|\Z)", re.DOTALL)
+_BREAK = re.compile(rf"[.!?:;,()]|{_EMPTY_LINE}")
+#: Sentences of more characters are cut down to so many around each word of the vocabulary.
+LONG_SENTENCE, AROUND = 3000, 600
+_GRANTS = re.compile(r"(?:\w+-)?licensed|released|distributed|available|dedicated|subject|terms")
+_DENIALS = frozenset("not no never neither nor isn aren wasn without".split())
 _WORD = re.compile(r"[\w.+-]*\w")
 
 
@@ -92,16 +101,23 @@ def _plain(word: str) -> str:
 
 
 def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Offsets of runs of neighbouring sentences with license vocabulary."""
+    """Offsets of runs of sentences with license vocabulary; one sentence between two such ones belongs to the run."""
     found: list[tuple[int, int]] = []
-    last = -2
+    last = -3
     for i, sentence in enumerate(_SENTENCE.finditer(text)):
-        if _CUE.search(sentence[0]):
-            start = sentence.start() + len(sentence[0]) - len(sentence[0].lstrip())
-            if i == last + 1:
-                found[-1] = (found[-1][0], sentence.end())
+        start, end = sentence.span()
+        if end - start > LONG_SENTENCE:
+            for cue in _CUE.finditer(text, start, end):
+                low, high = max(start, cue.start() - AROUND), min(end, cue.end() + AROUND)
+                if found and low <= found[-1][1]:
+                    found[-1] = (found[-1][0], high)
+                else:
+                    found.append((low, high))
+        elif _CUE.search(text, start, end):
+            if i <= last + 2:
+                found[-1] = (found[-1][0], end)
             else:
-                found.append((start, sentence.end()))
+                found.append((start, end))
             last = i
     return found
 
@@ -142,7 +158,46 @@ def named_licenses(words: list[str]) -> list[tuple[str, range]]:
     return found
 
 
-def match_block(block: str, least_saving: float, most_missing: float) -> list[dict]:
+def _begins(block: str, words: list[tuple[str, int, int]], i: int) -> bool:
+    """Whether a word begins a clause, or a line with a capital."""
+    gap = block[words[i - 1][2] if i else 0 : words[i][1]]
+    return not i or bool(_BREAK.search(gap)) or ("\n" in gap and block[words[i][1]].isupper())
+
+
+def _grants(block: str, words: list[tuple[str, int, int]], hit: range, after_notice: bool) -> bool:
+    """Whether the words around a license's name grant it: by a verb, or by standing alone like a label."""
+    before = [w for w, _, _ in words[max(0, hit[0] - 3) : hit[0]]]
+    if _DENIALS & set(before):
+        return False
+    if any(_GRANTS.fullmatch(w) for w in (*before, *(words[i][0] for i in hit))):
+        return True
+    return _begins(block, words, hit[0]) or (after_notice and before[-1] in ("and", "or"))
+
+
+def short_notices(block: str, words: list[tuple[str, int, int]], least_share: float) -> list[tuple]:
+    """Short notices that templates of their license compress best, and whose words grant it."""
+    plain, known = _compressors()
+    nothing = len(plain.compress(b""))
+    options, last = [], None
+    for name, hit in sorted(named_licenses([w for w, _, _ in words]), key=lambda x: x[1][0]):
+        first = hit[0]
+        while first > max(0, hit[0] - 3) and not _begins(block, words, first):
+            first -= 1
+        notice = block[words[first][1] : words[hit[-1]][2]].encode()
+        size = len(plain.compress(notice))
+        savings = sorted(
+            ((size - len(c.compress(notice)), n == name, w) for n, w, _, c in known if len(w) < SHORT_WORDS), reverse=True
+        )
+        saved, best, wanted = savings[0]
+        if best and saved >= least_share * (size - nothing) and _grants(block, words, hit, last == hit[0] - 2):
+            own = Counter(words[i][0] for i in hit)
+            missing, extra = (Counter(wanted) - own).total(), (own - Counter(wanted)).total()
+            options.append((missing + extra, -len(hit), name, saved / (size - nothing), missing, extra, list(hit)))
+            last = hit[-1]
+    return options
+
+
+def match_block(block: str, least_saving: float, most_missing: float, least_share: float = 0.25) -> list[dict]:
     """Licenses whose wording a block has, best first; a word serves one license only."""
     plain, known = _compressors()
     data = block.encode()
@@ -152,24 +207,24 @@ def match_block(block: str, least_saving: float, most_missing: float) -> list[di
     )
     words = [(_plain(m[0]), m.start(), m.end()) for m in _WORD.finditer(block)]
     free = [w for w, _, _ in words]
-    options = []
-    for name, hit in named_licenses(free):
-        notice = Counter(free[i] for i in hit)
-        short = [(s, Counter(w)) for s, _, n, w in ranked if n == name and len(w) < SHORT_WORDS]
-        missing, extra, saving = min(((w - notice).total(), (notice - w).total(), s) for s, w in short)
-        options.append((missing + extra, -len(hit), name, saving, missing, extra, list(hit)))
+    options = short_notices(block, words, least_share)
     for saving, _, name, wanted in ranked:
         if saving < least_saving:
             break
         if name in NAMES and len(wanted) < SHORT_WORDS:
             continue
-        runs = SequenceMatcher(None, free, wanted, autojunk=False).get_matching_blocks()
-        hit = [r.a + k for r in runs for k in range(r.size)]
-        missing = len(wanted) - len(hit)
-        if hit and missing <= most_missing * len(wanted):
-            extra = hit[-1] - hit[0] + 1 - len(hit)
-            if extra <= max(1, most_missing * len(wanted)):
-                options.append((missing + extra, -len(wanted), name, saving, missing, extra, hit))
+        # What lies before and after one copy of the wording may hold more copies.
+        stretches = [(0, len(free))]
+        while stretches:
+            low, high = stretches.pop()
+            runs = SequenceMatcher(None, free[low:high], wanted, autojunk=False).get_matching_blocks()
+            hit = [low + r.a + k for r in runs for k in range(r.size)]
+            missing = len(wanted) - len(hit)
+            if hit and missing <= most_missing * len(wanted):
+                extra = hit[-1] - hit[0] + 1 - len(hit)
+                if extra <= max(1, most_missing * len(wanted)):
+                    options.append((missing + extra, -len(wanted), name, saving, missing, extra, hit))
+                    stretches += [(low, hit[0]), (hit[-1] + 1, high)]
     found, used = [], set()
     for _, _, name, saving, missing, extra, hit in sorted(options):
         if not used & set(hit):
@@ -185,11 +240,12 @@ def license_notices(documents: DataFrame, *, least_saving: float = 0.1, most_mis
     """Find license notices in all documents.
 
     Returns one row per notice: ``doc_id``, ``license``, ``start`` and ``end``
-    in code points, ``saving`` (bytes that the template saves when the block is
-    compressed, as a share of the template's own compressed size), ``n_missing`` and ``n_extra`` words against the template.
+    in code points, ``saving`` (bytes that the template saves, as a share of its
+    own compressed size or, for short notices, of the notice's), and
+    ``n_missing`` and ``n_extra`` words against the template.
 
-    Null, empty and unlicensed texts give no rows. Repeated rows give repeated
-    notices. Only ``doc_id`` and ``text`` are read.
+    Null, empty and unlicensed texts give no rows. Very long texts are read
+    whole, block by block. Repeated rows give repeated notices. Only ``doc_id`` and ``text`` are read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

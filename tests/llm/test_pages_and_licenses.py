@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from nearmiss.llm.licenses import license_notices
+from nearmiss.llm.licenses import candidate_blocks, license_notices, match_block
 from nearmiss.llm.page_text import page_blocks, page_texts
-from tests.llm.rows import documents, odd_texts
+from tests.llm.rows import documents, empty, odd_texts
 
 
 def test_article_without_its_surroundings():
@@ -125,3 +125,48 @@ def test_license_notices(spark):
     found = license_notices(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "Apache-2.0"), (1, "CC-BY-NC-4.0"), (2, "GPL-3.0")]
     assert next(texts[0][r.start : r.end] for r in found if r.doc_id == 0) == "Released under the MIT License"
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+
+
+def commented(text):
+    return "\n".join(f" * {line}" for line in text.split("\n"))
+
+
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        (MIT, ["MIT"]),
+        (f"Copyright (c) 2020 Ann\n\n{commented(MIT)}\n\nimport this", ["MIT"]),
+        (f"{BSD}\n\n1. Keep this.", ["BSD-3-Clause"]),
+        (commented(APACHE), ["Apache-2.0"]),
+        (f"{MIT}\n\nCopyright 2021 Bob\n\n{MIT}", ["MIT", "MIT"]),
+        ("Many people dislike the MIT License.", []),
+        ("He prefers the Apache License 2.0 to others.", []),
+        ("This is not released under the MIT License.", []),
+        ("Dual-licensed under the MIT License and the Apache License 2.0.", ["Apache-2.0", "MIT"]),
+        ("a word " * 5000 + "\nReleased under the MIT License", ["MIT"]),
+    ],
+)
+def test_wrapped_repeated_mentioned_and_denied_licenses(text, licenses):
+    found = [f["license"] for a, b in candidate_blocks(text) for f in match_block(text[a:b], 0.1, 0.1)]
+    assert sorted(found) == licenses
+
+
+def test_no_documents_and_clashing_columns(spark):
+    assert license_notices(empty(spark)).count() == 0
+    rows = documents(spark, ["Released under the MIT License."]).withColumnRenamed("extra", "license")
+    assert license_notices(rows).first().license == "MIT"
