@@ -37,8 +37,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"), share_of_all=True)
+    """Keep one document of every group of near duplicates: texts that share four fifths of their shingles."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"), share_of_all=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
