@@ -221,15 +221,15 @@ def page_texts(pages: DataFrame, *, length: int = 8, covered: float = 0.8) -> Da
         .withColumns({"host": host, "content": F.xxhash64("doubtful")}),
         "parsed-pages",
     )
-    runs = parsed.where("doubtful is not null").select("host", "content", "doubtful")
-    runs = runs.mapInArrow(_runs(length), "host string, content long, run long")
+    sure, doubted = parsed.where("doubtful is null"), parsed.where("doubtful is not null")
+    runs = doubted.select("host", "content", "doubtful").mapInArrow(_runs(length), "host string, content long, run long")
     repeated = runs.groupBy("host", "run").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a <> b")
     shared = runs.join(repeated, ["host", "run"], "left_semi").groupBy("host", "content").agg(
         F.collect_set("run").alias("shared")
     )
-    found = parsed.join(shared, ["host", "content"], "left").select("page_id", "url", "text", "doubts", "doubtful", "shared")
+    found = doubted.join(shared, ["host", "content"], "left").select("page_id", "url", "text", "doubts", "doubtful", "shared")
     texts = found.mapInArrow(_unique_text(length, covered), "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    return sure.select("page_id", "url", "text").union(texts).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
