@@ -405,3 +405,24 @@ nearest AS (
 SELECT l.accident_id, s.black_spot, l.accident_id IN (FROM cores) AS core
 FROM located l LEFT JOIN nearest n USING (accident_id)
 LEFT JOIN spots s ON s.core = CASE WHEN l.accident_id IN (FROM cores) THEN l.accident_id ELSE n.core END"""
+
+RECOVERED_ACCIDENT_POINTS = """WITH texts AS (
+  SELECT unique_key AS accident_id, any_value(latitude) AS latitude, any_value(longitude) AS longitude,
+         nullif(trim(regexp_replace(lower(any_value(on_street_name)), ' +', ' ', 'g'), ' '), '') AS one,
+         nullif(trim(regexp_replace(lower(any_value(cross_street_name)), ' +', ' ', 'g'), ' '), '') AS other,
+         nullif(trim(regexp_replace(lower(any_value(zip_code)), ' +', ' ', 'g'), ' '), '') AS zip
+  FROM collisions GROUP BY unique_key
+),
+places AS (
+  SELECT *, CASE WHEN one < other THEN one || chr(10) || other ELSE other || chr(10) || one END AS crossing,
+         coalesce(NOT isnan(latitude) AND NOT isnan(longitude), false) AS reported
+  FROM texts
+),
+crossings AS (SELECT crossing, median(latitude) AS lat, median(longitude) AS lon FROM places WHERE reported GROUP BY 1),
+zips AS (SELECT zip, median(latitude) AS lat, median(longitude) AS lon FROM places WHERE reported GROUP BY 1)
+SELECT accident_id,
+       CASE WHEN reported THEN latitude ELSE coalesce(c.lat, z.lat) END AS latitude,
+       CASE WHEN reported THEN longitude ELSE coalesce(c.lon, z.lon) END AS longitude,
+       CASE WHEN reported THEN 'report' WHEN c.lat IS NOT NULL THEN 'crossing'
+            WHEN z.lat IS NOT NULL THEN 'zip_code' ELSE 'none' END AS source
+FROM places LEFT JOIN crossings c USING (crossing) LEFT JOIN zips z USING (zip)"""

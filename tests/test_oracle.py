@@ -34,6 +34,7 @@ CASES = [
     ("nearest_accidents_before_pickup", Q.nearest_accidents_before_pickup, R.NEAREST_ACCIDENTS_BEFORE_PICKUP),
     ("approx_nearest_accident_features", Q.approx_nearest_accident_features, R.APPROX_NEAREST_ACCIDENT_FEATURES),
     ("accident_slowdown", Q.accident_slowdown, R.ACCIDENT_SLOWDOWN),
+    ("recovered_accident_points", Q.recovered_accident_points, R.RECOVERED_ACCIDENT_POINTS),
     ("accident_black_spots", Q.accident_black_spots, R.ACCIDENT_BLACK_SPOTS),
     ("surrogate_key", Q.surrogate_key, R.SURROGATE_KEY),
     ("normalize_headers", Q.normalize_headers, R.NORMALIZE_HEADERS),

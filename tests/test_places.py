@@ -11,6 +11,7 @@ from nearmiss.operators.black_spots import black_spots
 from nearmiss.operators.cells import cells_within, own_cell
 from nearmiss.operators.connect import connected_groups
 from nearmiss.operators.neighbors import located_accidents, same_day_pairs
+from nearmiss.operators.recovery import recovered_points
 from nearmiss.operators.slowdown import accident_slowdown
 
 NAN = float("nan")
@@ -121,3 +122,19 @@ def test_slowdown_across_midnight_and_at_a_crowded_place(spark):
         r = accident_slowdown(trips, accidents(spark, [place], "0:00"), trips_per_task=trips_per_task).first()
         assert (r.trips_before, r.trips_after) == (len(near[False]), len(near[True]))
         assert math.isclose(r.mph_before, median(near[False])) and math.isclose(r.mph_after, median(near[True]))
+
+
+def test_missing_points_come_from_the_same_place(spark):
+    rows = [
+        (1, 1.0, 10.0, "Main  St ", "OAK AVE", "1"), (2, 3.0, 30.0, "oak ave", "main st", "1"), (2, 3.0, 30.0, "oak ave", "main st", "1"),
+        (3, None, 99.0, " MAIN st", "Oak Ave", "2"), (4, NAN, 99.0, "main st", None, "1 "), (5, None, None, "", "", ""),
+        (6, None, None, None, None, "9"), (7, 8.0, 80.0, None, None, "1"), (8, 0.0, 0.0, "", "", ""),
+    ]
+    table = spark.createDataFrame(
+        rows, "unique_key long, latitude double, longitude double, on_street_name string, cross_street_name string, zip_code string"
+    )
+    got = {r.accident_id: (r.latitude, r.longitude, r.source) for r in recovered_points(table).collect()}
+    assert got == {
+        1: (1.0, 10.0, "report"), 2: (3.0, 30.0, "report"), 3: (2.0, 20.0, "crossing"), 4: (3.0, 30.0, "zip_code"),
+        5: (None, None, "none"), 6: (None, None, "none"), 7: (8.0, 80.0, "report"), 8: (0.0, 0.0, "report"),
+    }
