@@ -66,7 +66,7 @@ def late_rows(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cell(degrees: str) -> Column:
+def grid_line(degrees: str) -> Column:
     """Grid line at or below a coordinate; null for NaN and infinity, which have no cell."""
     scaled = F.col(degrees) * CELLS_PER_DEGREE
     return F.when(F.abs(scaled) < 1e15, F.floor(scaled))
@@ -79,7 +79,7 @@ def hotspot_days(trips: DataFrame, accidents: DataFrame) -> DataFrame:
     crowded cell is a single row.
     """
     def counted(rows: DataFrame, day: str, latitude: str, longitude: str, name: str) -> DataFrame:
-        cells = rows.select(F.to_date(day).alias("day"), _cell(latitude).alias("cell_lat"), _cell(longitude).alias("cell_lon"))
+        cells = rows.select(F.to_date(day).alias("day"), grid_line(latitude).alias("cell_lat"), grid_line(longitude).alias("cell_lon"))
         return cells.dropna().groupBy("day", "cell_lat", "cell_lon").agg(F.count(F.lit(1)).alias(name))
 
     hot = counted(accidents, "accident_timestamp", "latitude", "longitude", "accidents")

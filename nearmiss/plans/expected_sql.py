@@ -426,3 +426,18 @@ SELECT accident_id,
        CASE WHEN reported THEN 'report' WHEN c.lat IS NOT NULL THEN 'crossing'
             WHEN z.lat IS NOT NULL THEN 'zip_code' ELSE 'none' END AS source
 FROM places LEFT JOIN crossings c USING (crossing) LEFT JOIN zips z USING (zip)"""
+
+TRAFFIC_BEFORE_PICKUP = f"""WITH {TRIPS},
+placed AS (
+  SELECT trip_id, pickup_datetime, dropoff_datetime, trip_distance, epoch(dropoff_datetime) - epoch(pickup_datetime) AS label,
+         floor(pickup_latitude * 100) AS cy, floor(pickup_longitude * 100) AS cx
+  FROM trips WHERE isfinite(pickup_latitude) AND isfinite(pickup_longitude)
+),
+usable AS (FROM placed WHERE label BETWEEN 1 AND 86400 AND trip_distance > 0 AND trip_distance <= label / 36),
+recent AS (
+  SELECT t.trip_id, count(u.trip_id) AS recent_trips, sum(u.trip_distance) / (sum(u.label) / 3600) AS recent_mph
+  FROM placed t LEFT JOIN usable u ON t.cy = u.cy AND t.cx = u.cx
+   AND u.dropoff_datetime < t.pickup_datetime AND u.dropoff_datetime >= t.pickup_datetime - INTERVAL 60 MINUTE
+  GROUP BY t.trip_id
+)
+SELECT {TRIP_COLUMNS_SQL}, recent_trips, recent_mph FROM trips t LEFT JOIN recent USING (trip_id)"""

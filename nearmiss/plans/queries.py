@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
-from nearmiss.operators import black_spots, drift, prepare, quality, recovery, slowdown, summary
+from nearmiss.operators import black_spots, drift, prepare, quality, recovery, slowdown, summary, traffic
 from nearmiss.plans import experiments
 from nearmiss.plans import features as FT
 from nearmiss.plans.job import DurationJob, RunInfo
@@ -234,6 +234,11 @@ def accident_slowdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return slowdown.accident_slowdown(s.trips(), s.accidents())
 
 
+def traffic_before_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per trip: number and speed of the trips around its pickup that ended in the hour before."""
+    return traffic.traffic_before_pickup(_src(spark, source_dir).trips())
+
+
 def recovered_accident_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accidents without coordinates get a point from other reports of the same place."""
     return recovery.recovered_points(_src(spark, source_dir).raw("collisions"))

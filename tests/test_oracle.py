@@ -35,6 +35,7 @@ CASES = [
     ("approx_nearest_accident_features", Q.approx_nearest_accident_features, R.APPROX_NEAREST_ACCIDENT_FEATURES),
     ("accident_slowdown", Q.accident_slowdown, R.ACCIDENT_SLOWDOWN),
     ("recovered_accident_points", Q.recovered_accident_points, R.RECOVERED_ACCIDENT_POINTS),
+    ("traffic_before_pickup", Q.traffic_before_pickup, R.TRAFFIC_BEFORE_PICKUP),
     ("accident_black_spots", Q.accident_black_spots, R.ACCIDENT_BLACK_SPOTS),
     ("surrogate_key", Q.surrogate_key, R.SURROGATE_KEY),
     ("normalize_headers", Q.normalize_headers, R.NORMALIZE_HEADERS),

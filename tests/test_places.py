@@ -13,6 +13,7 @@ from nearmiss.operators.connect import connected_groups
 from nearmiss.operators.neighbors import located_accidents, same_day_pairs
 from nearmiss.operators.recovery import recovered_points
 from nearmiss.operators.slowdown import accident_slowdown
+from nearmiss.operators.traffic import traffic_before_pickup
 
 NAN = float("nan")
 ACCIDENTS = (
@@ -138,3 +139,22 @@ def test_missing_points_come_from_the_same_place(spark):
         1: (1.0, 10.0, "report"), 2: (3.0, 30.0, "report"), 3: (2.0, 20.0, "crossing"), 4: (3.0, 30.0, "zip_code"),
         5: (None, None, "none"), 6: (None, None, "none"), 7: (8.0, 80.0, "report"), 8: (0.0, 0.0, "report"),
     }
+
+
+def test_recent_traffic_ends_within_the_hour_before_a_pickup(spark):
+    midnight = dt.datetime(2016, 3, 12)
+
+    def trip(i, end, minutes, distance=3.0, lat=40.705, lon=-74.005):
+        end = midnight + dt.timedelta(seconds=end)
+        return i, end - dt.timedelta(minutes=minutes), end, lon, lat, 0.0, 0.0, distance
+
+    asked = trip(0, 600, 10)
+    rows = [
+        asked, trip(1, 0, 10), trip(2, -1, 10), trip(3, -1, 10), trip(4, -3600, 20, 1.0), trip(5, -3601, 10),
+        trip(6, -5, 10, lat=40.715), trip(7, -5, 10, 0.0), trip(8, -5, 1, 9.0), trip(9, -5, 10, lat=None), trip(10, -5, 0),
+        trip(11, -5, 10, lon=NAN),
+    ]
+    got = {r.trip_id: (r.recent_trips, r.recent_mph) for r in traffic_before_pickup(spark.createDataFrame(rows, TRIPS)).collect()}
+    # Trips 2, 3 and 4 ended from an hour to a second before the pickup at midnight.
+    assert got[0] == (3, 7.0 / (40 / 60)) and got[6] == (0, None)
+    assert got[9] == got[11] == (None, None) and len(got) == len(rows)
