@@ -441,3 +441,28 @@ recent AS (
   GROUP BY t.trip_id
 )
 SELECT {TRIP_COLUMNS_SQL}, recent_trips, recent_mph FROM trips t LEFT JOIN recent USING (trip_id)"""
+
+_THERE = _haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')
+_ONWARD = _haversine('e.latitude', 'e.longitude', 't.dropoff_latitude', 't.dropoff_longitude')
+_STRAIGHT = _haversine('t.pickup_latitude', 't.pickup_longitude', 't.dropoff_latitude', 't.dropoff_longitude')
+
+ACCIDENTS_ON_THE_WAY = f"""WITH {TRIPS}, {ACCIDENTS},
+events AS (
+  SELECT {_MOMENT} AS accident_moment, l.* FROM accidents a JOIN located l USING (accident_id)
+  WHERE regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+),
+met AS (
+  SELECT t.trip_id, count(*) AS n, sum(e.number_of_persons_injured) AS injured, sum(e.number_of_persons_killed) AS killed
+  FROM trips t JOIN events e
+    ON e.accident_moment <= t.pickup_datetime AND t.pickup_datetime < e.accident_moment + INTERVAL 60 MINUTE
+  WHERE round({_THERE} + {_ONWARD} - {_STRAIGHT}, 6) <= 0.25
+  GROUP BY t.trip_id
+),
+placed AS (
+  SELECT trip_id FROM trips WHERE isfinite(pickup_latitude + pickup_longitude + dropoff_latitude + dropoff_longitude)
+)
+SELECT {TRIP_COLUMNS_SQL},
+       CASE WHEN p.trip_id IS NOT NULL THEN coalesce(m.n, 0) END AS accidents_on_way,
+       CASE WHEN p.trip_id IS NOT NULL THEN coalesce(m.injured, 0) END AS injured_on_way,
+       CASE WHEN p.trip_id IS NOT NULL THEN coalesce(m.killed, 0) END AS killed_on_way
+FROM trips t LEFT JOIN met m USING (trip_id) LEFT JOIN placed p USING (trip_id)"""

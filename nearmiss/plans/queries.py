@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nearmiss.functions.geo import haversine_miles
 from nearmiss.ml import model as M
 from nearmiss.operators import neighbors as N
-from nearmiss.operators import black_spots, drift, prepare, quality, recovery, slowdown, summary, traffic
+from nearmiss.operators import black_spots, drift, en_route, prepare, quality, recovery, slowdown, summary, traffic
 from nearmiss.plans import experiments
 from nearmiss.plans import features as FT
 from nearmiss.plans.job import DurationJob, RunInfo
@@ -228,6 +228,12 @@ def accidents_within_radius(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.accidents_within_radius(s.trips(), s.accidents(), 2.0)
 
 
+def accidents_on_the_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accidents of the last hour between the pickup and the drop-off of each trip."""
+    s = _src(spark, source_dir)
+    return en_route.accidents_on_the_way(s.trips(), s.accidents())
+
+
 def accident_slowdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per accident: number and median speed of trips that start nearby in the hour before and after."""
     s = _src(spark, source_dir)

@@ -34,6 +34,7 @@ CASES = [
     ("nearest_accidents_before_pickup", Q.nearest_accidents_before_pickup, R.NEAREST_ACCIDENTS_BEFORE_PICKUP),
     ("approx_nearest_accident_features", Q.approx_nearest_accident_features, R.APPROX_NEAREST_ACCIDENT_FEATURES),
     ("accident_slowdown", Q.accident_slowdown, R.ACCIDENT_SLOWDOWN),
+    ("accidents_on_the_way", Q.accidents_on_the_way, R.ACCIDENTS_ON_THE_WAY),
     ("recovered_accident_points", Q.recovered_accident_points, R.RECOVERED_ACCIDENT_POINTS),
     ("traffic_before_pickup", Q.traffic_before_pickup, R.TRAFFIC_BEFORE_PICKUP),
     ("accident_black_spots", Q.accident_black_spots, R.ACCIDENT_BLACK_SPOTS),

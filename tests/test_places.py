@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nearmiss.operators.black_spots import black_spots
 from nearmiss.operators.cells import cells_within, own_cell
 from nearmiss.operators.connect import connected_groups
+from nearmiss.operators.en_route import accidents_on_the_way
 from nearmiss.operators.neighbors import located_accidents, same_day_pairs
 from nearmiss.operators.recovery import recovered_points
 from nearmiss.operators.slowdown import accident_slowdown
@@ -158,3 +159,36 @@ def test_recent_traffic_ends_within_the_hour_before_a_pickup(spark):
     # Trips 2, 3 and 4 ended from an hour to a second before the pickup at midnight.
     assert got[0] == (3, 7.0 / (40 / 60)) and got[6] == (0, None)
     assert got[9] == got[11] == (None, None) and len(got) == len(rows)
+
+
+def test_accidents_on_the_way_equal_all_pairs_in_both_directions(spark):
+    rng = random.Random(5)
+    noon = dt.datetime(2016, 3, 12, 0, 20)
+    ends = list(zip(odd_places(rng, 150, 0.05), odd_places(rng, 150, 0.05), strict=True))
+    trips = [(i, noon + dt.timedelta(minutes=rng.randrange(-90, 90)), noon, a[1], a[0], b[1], b[0], 1.0) for i, (a, b) in enumerate(ends)]
+    trips += [(200, noon, noon, None, 40.7, -74.0, 40.7, 1.0), (201, noon, noon, -74.0, 40.7, NAN, 40.7, 1.0)]
+    places = odd_places(rng, 150, 0.05)
+    moments = [dt.timedelta(minutes=rng.randrange(0, 90)) for _ in places]
+    table = spark.createDataFrame(
+        [(i, f"{m.seconds // 3600}:{m.seconds // 60 % 60:02d}", *p, dt.datetime(2016, 3, 12), i % 3, None)
+         for i, (p, m) in enumerate(zip(places, moments, strict=True))], ACCIDENTS,
+    )
+    rows = spark.createDataFrame(trips, TRIPS)
+    swapped = rows.select("trip_id", "pickup_datetime", "dropoff_datetime", *(
+        F.col(f"{other}_{part}").alias(f"{end}_{part}")
+        for end, other in (("pickup", "dropoff"), ("dropoff", "pickup")) for part in ("longitude", "latitude")
+    ), "trip_distance")
+    found = {}
+    for way in (rows, swapped):
+        got = accidents_on_the_way(way, table, trips_per_task=20).collect()
+        found[way] = {r.trip_id: (r.accidents_on_way, r.injured_on_way, r.killed_on_way) for r in got}
+        assert len(got) == len(trips)
+    assert found[rows] == found[swapped]
+    assert found[rows][200] == found[rows][201] == (None, None, None)
+    for i, (a, b) in enumerate(ends):
+        met = [
+            j for j, (p, m) in enumerate(zip(places, moments, strict=True))
+            if dt.timedelta(0) <= trips[i][1] - dt.datetime(2016, 3, 12) - m < dt.timedelta(hours=1)
+            and miles(a, p) + miles(p, b) - miles(a, b) <= 0.25
+        ]
+        assert found[rows][i] == (len(met), sum(j % 3 for j in met), 0)
