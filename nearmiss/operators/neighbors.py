@@ -17,12 +17,14 @@ Two families of operators live here:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearmiss.functions.geo import MILES_PER_DEGREE, haversine_miles, usable_point
 from nearmiss.functions.temporal import add_minutes, minute_of_day
+from nearmiss.operators.cells import cell_by_reach, cells_by_reach
 from nearmiss.operators.knn import (
     SearchOptions,
     SiteIndex,
@@ -31,7 +33,7 @@ from nearmiss.operators.knn import (
     open_site_index,
     search_sites,
 )
-from nearmiss.operators.partitioning import day_salts, task_count
+from nearmiss.operators.partitioning import day_salts, split_hot_keys, task_count
 from nearmiss.sources.feeds import TRIP_COLUMNS
 from nearmiss.sources.workspace import Workspace, written
 
@@ -163,9 +165,43 @@ def ranked_pairs(
     return ranked.select(*PAIR_COLUMNS, F.col("rank").cast("int").alias("rank"))
 
 
-def nearest_pairs_with_ties(trips: DataFrame, accidents: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Each trip's accidents up to shared rank k; a tie across rank k keeps them all."""
-    return ranked_pairs(trips, accidents, ties=True, max_rank=k)
+def nearest_pairs_with_ties(
+    trips: DataFrame,
+    accidents: DataFrame,
+    k: int = NEIGHBOURS,
+    *,
+    index: Callable[[], SiteIndex] | None = None,
+    pair_budget: int = 100_000_000,
+) -> DataFrame:
+    """Each trip's accidents up to shared rank k; a tie across rank k keeps them all.
+
+    Up to ``pair_budget`` same-day pairs are ranked as they are, which is
+    quickest. Beyond it the grid search finds the k nearest, and only accidents
+    about as near as the k-th are looked at for ties. ``index`` gives a prebuilt
+    :func:`accident_index` of ``accidents``; it is called if the search is used.
+    """
+    pairs = daily_pair_fanout(trips, accidents).agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+    if pairs <= pair_budget:
+        return ranked_pairs(trips, accidents, ties=True, max_rank=k)
+    keyed, neighbours = _searched_pickups(trips, accidents, Workspace(trips.sparkSession), k, index and index())
+    key = ["day", "qlat", "qlon"]
+    nearest = neighbours.select(*key, "copies", F.explode("neighbours").alias("n")).select(
+        *key, "copies", F.col("n.site_id").alias("accident_id"), F.col("n.distance").alias("pickup_to_accident"), "n.rank"
+    )
+    last = F.element_at("neighbours", -1)
+    edges = neighbours.where(F.size("neighbours") == k).select(
+        *key, "copies", last["dr"].alias("edge"), last["site_id"].alias("last_id"), last["rank"].alias("rank")
+    )
+    edges = edges.withColumn("cell", cell_by_reach("qlat", "qlon", F.col("edge") + 0.001)).select("*", "cell.*").drop("cell")
+    sites = located_accidents(accidents).where(usable_point("latitude", "longitude")).select(
+        F.to_date("accident_timestamp").alias("day"), "accident_id", "latitude", "longitude",
+        F.inline(cells_by_reach("latitude", "longitude")),
+    )
+    edges, sites, cell = split_hot_keys(edges, sites, ["day", "size", "cy", "cx"], "qlat", 50_000)
+    tied = edges.join(sites, cell).withColumn("pickup_to_accident", haversine_miles("qlat", "qlon", "latitude", "longitude"))
+    tied = tied.where((F.round("pickup_to_accident", 6) == F.col("edge")) & (F.col("accident_id") > F.col("last_id")))
+    rows = nearest.unionByName(tied.select(*nearest.columns))
+    return _join_points(keyed, rows, key, "inner").select(*PAIR_COLUMNS, F.col("rank").cast("int").alias("rank"))
 
 
 def daily_pair_fanout(trips: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -345,18 +381,25 @@ def accident_index(
     return open_site_index(accidents.sparkSession, path, k, payload=list(MEASURES), use_time=before_event, options=options)
 
 
+def _searched_pickups(
+    trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int, index: SiteIndex | None
+) -> tuple[DataFrame, DataFrame]:
+    """Trips with the key of their pickup (``day``, ``qlat``, ``qlon``), and the neighbours found for each key."""
+    keyed = trips.withColumns(
+        {"day": F.to_date("pickup_datetime"), "qlat": F.col("pickup_latitude"), "qlon": F.col("pickup_longitude")}
+    )
+    points = keyed.select("day", "qlat", "qlon")
+    if index is None:
+        return keyed, nearest_sites(points, _sites(accidents, False), k, workspace, payload=list(MEASURES))
+    return keyed, search_sites(points, index, workspace)
+
+
 def nearest_accident_rows(
     trips: DataFrame, accidents: DataFrame, workspace: Workspace, k: int = NEIGHBOURS, index: SiteIndex | None = None
 ) -> DataFrame:
     """Each trip's k nearest same-day accidents as rows, ``rank`` 1..k."""
-    keyed = trips.withColumns(
-        {"day": F.to_date("pickup_datetime"), "qlat": F.col("pickup_latitude"), "qlon": F.col("pickup_longitude")}
-    )
+    keyed, neighbours = _searched_pickups(trips, accidents, workspace, k, index)
     key = ["day", "qlat", "qlon"]
-    if index is None:
-        neighbours = nearest_sites(keyed.select(*key), _sites(accidents, False), k, workspace, payload=list(MEASURES))
-    else:
-        neighbours = search_sites(keyed.select(*key), index, workspace)
     rows = neighbours.select(*key, "copies", F.explode("neighbours").alias("n"))
     return _join_points(keyed, rows, key, "inner").select(
         "trip_id",

@@ -43,7 +43,7 @@ located AS (
 )"""
 
 
-def _haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     h = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)"
@@ -72,7 +72,7 @@ TRIP_COLUMNS_SQL = (
 )
 
 
-_MOMENT = (
+MOMENT = (
     "a.accident_timestamp + to_minutes(CAST(split_part(a.time, ':', 1) AS INTEGER) * 60"
     " + CAST(split_part(a.time, ':', 2) AS INTEGER))"
 )
@@ -81,12 +81,12 @@ _MOMENT = (
 def nearest_features_sql(end: str = "pickup", ties: bool = False, before: bool = False, with_ids: bool = False) -> str:
     """Brute-force k = 5 nearest same-day accidents per trip, pivoted."""
     prefix = f"{end}_to_accident"
-    d = _haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
+    d = haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
     timing = ""
     if before:
         timing = (
             "\n    AND regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):([0-5][0-9])')"
-            f"\n    AND {_MOMENT} <= t.pickup_datetime"
+            f"\n    AND {MOMENT} <= t.pickup_datetime"
         )
     located = "accidents" if before else "located"
     return f"""
@@ -162,7 +162,7 @@ FROM trips t"""
 
 HAVERSINE_MILES = f"""WITH {TRIPS}
 SELECT t.*, CASE WHEN NOT (isnan(pickup_latitude) OR isnan(pickup_longitude) OR isnan(dropoff_latitude) OR isnan(dropoff_longitude))
-  THEN {_haversine('pickup_latitude', 'pickup_longitude', 'dropoff_latitude', 'dropoff_longitude')} END AS great_circle_miles
+  THEN {haversine('pickup_latitude', 'pickup_longitude', 'dropoff_latitude', 'dropoff_longitude')} END AS great_circle_miles
 FROM trips t"""
 
 ROW_COUNT = """
@@ -207,7 +207,7 @@ FROM green_trips"""
 
 
 def _pairs_sql(end: str = "pickup") -> str:
-    d = _haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
+    d = haversine(f"t.{end}_latitude", f"t.{end}_longitude", "a.latitude", "a.longitude")
     return f"""
 WITH {TRIPS}, {ACCIDENTS},
 pairs AS (
@@ -250,7 +250,7 @@ WITH {TRIPS}, {ACCIDENTS},
 near AS (
   SELECT t.trip_id, count(*) AS n, sum(a.number_of_persons_injured) AS inj, sum(a.number_of_persons_killed) AS kil
   FROM trips t JOIN located a ON CAST(t.pickup_datetime AS DATE) = CAST(a.accident_timestamp AS DATE)
-  WHERE round({_haversine("t.pickup_latitude", "t.pickup_longitude", "a.latitude", "a.longitude")}, 6) <= 2.0
+  WHERE round({haversine("t.pickup_latitude", "t.pickup_longitude", "a.latitude", "a.longitude")}, 6) <= 2.0
   GROUP BY t.trip_id
 )
 SELECT {TRIP_COLUMNS_SQL},
@@ -369,7 +369,7 @@ FROM feed_layouts l LEFT JOIN missing m ON l.layout_id = m.layout_id LEFT JOIN d
 
 ACCIDENT_SLOWDOWN = f"""WITH {TRIPS}, {ACCIDENTS},
 events AS (
-  SELECT a.accident_id, {_MOMENT} AS accident_moment, a.latitude, a.longitude
+  SELECT a.accident_id, {MOMENT} AS accident_moment, a.latitude, a.longitude
   FROM accidents a JOIN located USING (accident_id)
   WHERE regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
 ),
@@ -380,7 +380,7 @@ near AS (
     ON t.pickup_datetime >= e.accident_moment - INTERVAL 60 MINUTE
    AND t.pickup_datetime < e.accident_moment + INTERVAL 60 MINUTE
   WHERE t.dropoff_datetime > t.pickup_datetime
-    AND round({_haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')}, 6) <= 1
+    AND round({haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')}, 6) <= 1
 )
 SELECT e.accident_id, e.accident_moment,
        count(*) FILTER (NOT after) AS trips_before, count(*) FILTER (after) AS trips_after,
@@ -391,7 +391,7 @@ GROUP BY e.accident_id, e.accident_moment"""
 ACCIDENT_BLACK_SPOTS = f"""WITH RECURSIVE {ACCIDENTS},
 pairs AS (
   SELECT a.accident_id AS a, b.accident_id AS b,
-         round({_haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}, 6) AS d
+         round({haversine('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}, 6) AS d
   FROM located a JOIN located b ON abs(a.latitude - b.latitude) < 0.001
 ),
 close AS (SELECT * FROM pairs WHERE d <= 0.05),
@@ -442,13 +442,13 @@ recent AS (
 )
 SELECT {TRIP_COLUMNS_SQL}, recent_trips, recent_mph FROM trips t LEFT JOIN recent USING (trip_id)"""
 
-_THERE = _haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')
-_ONWARD = _haversine('e.latitude', 'e.longitude', 't.dropoff_latitude', 't.dropoff_longitude')
-_STRAIGHT = _haversine('t.pickup_latitude', 't.pickup_longitude', 't.dropoff_latitude', 't.dropoff_longitude')
+_THERE = haversine('t.pickup_latitude', 't.pickup_longitude', 'e.latitude', 'e.longitude')
+_ONWARD = haversine('e.latitude', 'e.longitude', 't.dropoff_latitude', 't.dropoff_longitude')
+_STRAIGHT = haversine('t.pickup_latitude', 't.pickup_longitude', 't.dropoff_latitude', 't.dropoff_longitude')
 
 ACCIDENTS_ON_THE_WAY = f"""WITH {TRIPS}, {ACCIDENTS},
 events AS (
-  SELECT {_MOMENT} AS accident_moment, l.* FROM accidents a JOIN located l USING (accident_id)
+  SELECT {MOMENT} AS accident_moment, l.* FROM accidents a JOIN located l USING (accident_id)
   WHERE regexp_full_match(a.time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
 ),
 met AS (

@@ -158,7 +158,7 @@ def distance_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_topk_ties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trip's accidents up to shared rank 5."""
     s = _src(spark, source_dir)
-    return N.nearest_pairs_with_ties(s.trips(), s.accidents())
+    return N.nearest_pairs_with_ties(s.trips(), s.accidents(), index=s.accident_index)
 
 
 def daily_pair_fanout(spark: SparkSession, source_dir: str) -> DataFrame:

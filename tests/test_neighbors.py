@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,16 @@ def test_shared_ranks_equal_brute_force(spark, workspace):
             assert (exp is None and val is None) or round(val, 6) == round(exp.pickup_to_accident, 6)
 
 
+def test_a_tie_across_the_last_rank_is_kept_whole(spark):
+    trips, accidents = _random_case(spark, seed=12)
+    # Seven more reports of each accident's place.
+    accidents = accidents.withColumn("accident_id", F.expr("explode(transform(sequence(0, 7), i -> accident_id + 100000 * i))"))
+    ranked, searched = (N.nearest_pairs_with_ties(trips, accidents, pair_budget=b).collect() for b in (10**9, 0))
+    rows = [sorted((r.trip_id, r["rank"], r.accident_id, round(r.pickup_to_accident, 6)) for r in found) for found in (ranked, searched)]
+    assert rows[0] == rows[1]
+    assert max(Counter(r[0] for r in rows[0]).values()) >= 8
+
+
 def test_same_day_pairs_keep_unmatched_trips(hand_case):
     trips, accidents = hand_case
     rows = N.same_day_pairs(trips, accidents).collect()
