@@ -4,7 +4,7 @@ Assignments of passwords and tokens, access key ids and long hexadecimal runs
 are reported wherever they occur. Real leaks often come in parts: an access id,
 a secret and an endpoint within a few lines. Short ids, bare random strings and
 endpoints mean little alone. Each is reported only if a part that completes it
-begins within the same scope. Everything runs as Spark expressions.
+lies within the same scope. Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -89,8 +89,8 @@ def find_secrets(documents: DataFrame, *, scope: int = 400) -> DataFrame:
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
     ``n_hex``, ``base_sha256`` (of the spans of these three kinds), ``spans``
     (those and the linked weak parts, as ``kind:start:end`` sorted by start)
-    ``n_linked`` and ``text_code`` (a hash of the text searched). Offsets count code points. A weak part is reported if a
-    part that completes it begins at most ``scope`` code points away.
+    ``n_linked`` and ``text_code`` (a hash of the text searched). Offsets count code points. A weak part is reported if at
+    most ``scope`` code points lie between it and a part that completes it.
 
     A null text counts as empty. Repeated rows are searched one by one. Only
     ``doc_id`` and ``text`` are read.
@@ -104,12 +104,15 @@ def find_secrets(documents: DataFrame, *, scope: int = 400) -> DataFrame:
     )
     rows = numbered.select("doc_id", "row", "text_code", F.explode_outer("parts").alias("part"))
 
-    near = Window.partitionBy("row").orderBy("part.start").rangeBetween(-scope, scope)
-    kind = F.col("part.kind")
+    # Two passes over the parts of a text, one from each end, so that parts of any length are met.
+    until_here, from_here = (Window.partitionBy("row").orderBy(o) for o in (F.asc("part.start"), F.desc("part.start")))
+    kind, begin, end = (F.col(f"part.{c}") for c in ("kind", "start", "end"))
     completed = F.lit(False)
     for weak, partners in COMPLETED_BY.items():
-        company = F.count(F.when(kind.isin([KINDS.index(p) for p in partners]), 1)).over(near) > 0
-        completed = completed | ((kind == KINDS.index(weak)) & company)
+        partner = kind.isin([KINDS.index(p) for p in partners])
+        before = F.max(F.when(partner, end)).over(until_here) >= begin - scope
+        after = F.min(F.when(partner, begin)).over(from_here) <= end + scope
+        completed = completed | ((kind == KINDS.index(weak)) & (F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))))
     is_base = kind < len(STRONG)
     linked = rows.withColumn("base", is_base).withColumn("reported", is_base | completed)
 
@@ -130,32 +133,33 @@ def redact_secrets(documents: DataFrame, found: DataFrame, mask: str = "[secret]
 
     ``n_chars``, if there is such a column, follows the new text. Overlapping
     spans are masked once. Texts without secrets, also null ones, don't change.
+    Other columns may have any name.
     """
     spans = F.transform(
         F.split("spans", ","),
         lambda s: F.struct(*(F.split_part(s, F.lit(":"), F.lit(i)).cast("int").alias(n) for i, n in ((2, "start"), (3, "end")))),
     )
-    marked = found.where("spans <> ''").select(
-        F.col("doc_id").alias("of_id"), F.col("text_code").alias("of_text"), spans.alias("masked_spans")
-    ).dropDuplicates(["of_id", "of_text"])
+    marked = found.where("spans <> ''").select("doc_id", "text_code", spans.alias("spans")).dropDuplicates(["doc_id", "text_code"])
+    text, masked = F.col("documents.text"), F.col("secrets.spans")
 
     def step(state: Column, span: Column) -> Column:
-        between = F.substring("text", state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         cut = F.concat(state["out"], between, F.lit(mask))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
             F.when(span["start"] >= state["at"], cut).otherwise(state["out"]).alias("out"),
         )
 
-    rest = lambda state: F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text")))
-    clean = F.aggregate("masked_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    joined = documents.join(
-        marked, F.equal_null("doc_id", "of_id") & (F.xxhash64("text") == F.col("of_text")), "left"
-    ).withColumn("text", F.when(F.col("masked_spans").isNotNull(), clean).otherwise(F.col("text")))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    clean = F.aggregate(masked, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    same = F.equal_null("documents.doc_id", "secrets.doc_id") & (F.xxhash64(text) == F.col("secrets.text_code"))
+    changed = {"text": clean}
     if "n_chars" in documents.columns:
-        length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("masked_spans").isNotNull(), length).otherwise(F.col("n_chars")))
-    return joined.select(*documents.columns)
+        changed["n_chars"] = F.length(clean).cast(documents.schema["n_chars"].dataType)
+    columns = {name: F.col(f"documents.`{name}`") for name in documents.columns}
+    return documents.alias("documents").join(marked.alias("secrets"), same, "left").select(
+        *(F.when(masked.isNotNull(), changed[n]).otherwise(c).alias(n) if n in changed else c for n, c in columns.items())
+    )
 
 
 def secrets_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
