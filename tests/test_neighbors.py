@@ -226,6 +226,21 @@ def test_time_filtered_search_same_through_grid_and_whole_day(spark, workspace):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_time_filtered_search_same_through_grouped_cells(spark, workspace):
+    trips, accidents = _random_case(spark, seed=6)
+    joined, grouped = (
+        N.nearest_accident_features(
+            trips, accidents, workspace, before_event=True, with_ids=True, options=SearchOptions(broadcast_rows=rows, direct_max_sites=20)
+        ).collect()
+        for rows in (500_000, 0)
+    )
+
+    def rounded(rows):
+        return sorted((r.trip_id, *(round(v, 6) if isinstance(v, float) else v for c, v in r.asDict().items() if "_accident_" in c or "accident_id" in c)) for r in rows)
+
+    assert str(rounded(joined)) == str(rounded(grouped))
+
+
 def test_radius_counts_equal_brute_force(spark):
     trips, accidents = _random_case(spark, seed=13)
     for radius in (2.0, 150.0):
