@@ -192,3 +192,18 @@ def test_accidents_on_the_way_equal_all_pairs_in_both_directions(spark):
             and miles(a, p) + miles(p, b) - miles(a, b) <= 0.25
         ]
         assert found[rows][i] == (len(met), sum(j % 3 for j in met), 0)
+
+def test_accidents_of_a_busy_hour_are_compared_without_a_row_per_pair(spark):
+    hour = dt.datetime(2016, 3, 12, 8)
+    trips = spark.range(400).select(
+        F.col("id").alias("trip_id"), F.lit(hour).cast("timestamp_ntz").alias("pickup_datetime"),
+        F.lit(hour).cast("timestamp_ntz").alias("dropoff_datetime"), F.lit(-74.0).alias("pickup_longitude"),
+        F.lit(40.7).alias("pickup_latitude"), F.lit(-74.0).alias("dropoff_longitude"), F.lit(40.8).alias("dropoff_latitude"),
+        F.lit(7.0).alias("trip_distance"),
+    )
+    table = spark.createDataFrame(
+        [(i, "7:30", 40.7 + i / 3000, -74.0, dt.datetime(2016, 3, 12), 1, 0) for i in range(300)], ACCIDENTS
+    )
+    way = accidents_on_the_way(trips, table, trips_per_task=50)
+    assert {tuple(r)[-3:] for r in way.collect()} == {(300, 300, 0)}
+    assert "FlatMapCoGroupsInArrow" in way._jdf.queryExecution().toString()
