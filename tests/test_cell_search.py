@@ -41,3 +41,11 @@ def test_nearest_in_cell_equals_sorting_all_sites(monkeypatch):
         for query, row in zip(queries.to_pylist(), found):
             got = [(n["dr"], n["site_id"], n["injured"], n["slot"], n["rank"]) for n in row["top"]]
             assert got == _expected(query, sites.to_pylist(), 5, use_time)
+
+
+def test_sites_out_of_reach_are_ruled_out_for_many_queries_at_once():
+    rnd = np.random.default_rng(5)
+    points, places = (np.stack(cell_search._on_sphere(40.7 + a, -74 + b), axis=1) for a, b in (rnd.random((2, 200)) / 1000, rnd.random((2, 5000)) / 5))
+    reached = cell_search._in_reach(points, places, 5, None)
+    nearest = np.argsort(((points[:, None] - places) ** 2).sum(axis=2), axis=1)[:, :5]
+    assert set(nearest.ravel()) <= set(reached) and len(reached) < 100
