@@ -20,6 +20,20 @@ def test_csv_files_with_other_column_order_are_read_by_name(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [("40.5", "-73.5", "a.csv"), ("41.5", "-74.5", "b.csv")]
 
 
+def test_a_csv_file_may_be_a_folder_of_parts(spark, tmp_path):
+    (tmp_path / "a b.csv").mkdir()
+    (tmp_path / "a b.csv" / "part-0.csv").write_text("Latitude,Longitude\n40.5,-73.5\n")
+    (tmp_path / "a b.csv" / "part-1.csv").write_text("Latitude,Longitude\n40.6,-73.6\n")
+    (tmp_path / "b.csv").write_text("Latitude,Longitude\n41.5,-74.5\n")
+
+    def read(only=None):
+        rows = feeds.read_csv_by_name(spark, str(tmp_path), lambda r: r.select("latitude", "source_file"), only)
+        return sorted(map(tuple, rows.collect()))
+
+    assert read() == [("40.5", "a b.csv"), ("40.6", "a b.csv"), ("41.5", "b.csv")]
+    assert read({"a b.csv"}) == read()[:2]
+
+
 def test_copies_and_late_rows_add_up(spark, tiny):
     raw = {"yellow": spark.read.parquet(f"{tiny}/yellow_trips.parquet")}
     rows = raw["yellow"].count()
